@@ -12,11 +12,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-# CSV options that keep every value on a write/read round trip: NULL is an
-# unquoted empty field, empty text a quoted one, nothing is trimmed, quotes
-# are doubled, and quoted line breaks are read back as part of the value.
+# CSV options that keep every value on a write/read round trip.  Writing:
+# NULL is an unquoted empty field, empty text a quoted one (""), nothing is
+# trimmed, quotes are doubled.  Reading: only an unquoted empty field is
+# NULL (the parser reports it as the sentinel below), a quoted empty field
+# stays empty text, and quoted line breaks belong to the value.  A value
+# equal to the sentinel itself would read back as NULL.
 LOSSLESS_CSV_WRITE = {
-    "quoteAll": "true",
     "escape": '"',
     "emptyValue": '""',
     "nullValue": "",
@@ -24,12 +26,11 @@ LOSSLESS_CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# NUL cannot be produced by an unquoted empty field of a lossless file, so it
-# marks NULL on read while a quoted empty field stays empty text.
 LOSSLESS_CSV_READ = {
     "multiLine": "true",
     "escape": '"',
-    "nullValue": "\u0000",
+    "nullValue": "\u0000NULL\u0000",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
