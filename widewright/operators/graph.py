@@ -8,9 +8,13 @@ of its hubs, and every round also jumps a node to its label's own label, which
 roughly doubles the distance covered per round.  All steps are grouped minima
 and equi-joins, so a party in a very large share of agreements is handled by
 partial aggregation and adaptive skew splitting, never by one task holding a
-whole group.  Each round's labels are checkpointed to the session's reliable
-checkpoint folder, so lineage stays short and a lost executor costs at most
-one round.
+whole group.
+
+The distinct edges are written once, and each round's labels are written
+as Parquet under the session's shared checkpoint folder and read back: that
+cuts the lineage (a lost executor costs
+at most one round), computes each round once, and the written ``changed``
+flag makes the convergence test a scan of one column.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widewright.session import shared_root
+from widewright.session import fresh_location
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -29,23 +33,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     after ``max_rounds`` rounds.
     """
     spark = nodes.sparkSession
-    shared_root(spark)
-    edges = edges.where(F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct()
-    labels = nodes.where(F.col("node").isNotNull()).distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    work = fresh_location(spark, "components")
+    edges.where(F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct().write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
+    start = nodes.where(F.col("node").isNotNull()).distinct().select("node", F.col("node").alias("label"))
+    start.write.parquet(f"{work}/round=0")
+    labels = spark.read.parquet(f"{work}/round=0")
+    for i in range(1, max_rounds + 1):
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         reach = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("reach"))
         step = labels.join(reach, "node", "left").select(
-            "node", F.least("label", F.coalesce("reach", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("reach", "label")).alias("label")
         )
         jumped = (
             step.alias("a")
             .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
+            .select(
+                F.col("a.node").alias("node"),
+                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+                F.col("a.old").alias("old"),
+            )
+        )
+        jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).write.parquet(
+            f"{work}/round={i}"
+        )
+        written = spark.read.parquet(f"{work}/round={i}")
+        labels = written.select("node", "label")
+        if written.where("changed").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
