@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from widewright.functions.text import code
 from widewright.operators.joins import broadcast_if_small
 from widewright.operators.sketches import frequent_values, quantiles
+from widewright.session import fresh_location
 from widewright.sources.tables import load_table
 
 EXACT = "decimal(38,0)"
@@ -98,6 +99,10 @@ def amount_outlier_scores(spark: SparkSession, tables_dir: str, threshold: float
     otherwise.  ``is_outlier`` marks scores above ``threshold``.  The activity
     type is that of the agreement with the amount's own application and
     reference (the smallest normalized type when an agreement has several).
+
+    The amounts joined to their activity type are written once under the
+    shared folder and read by the three passes (median, deviation, scoring),
+    so the shuffle join with the agreements runs once.
     """
     amounts = _amounts(spark, tables_dir)
     types = (
@@ -107,11 +112,14 @@ def amount_outlier_scores(spark: SparkSession, tables_dir: str, threshold: float
     )
     m = F.col("m_orig")
     y = F.signum(m) * F.log1p(F.abs(m))
-    rows = (
+    enriched = fresh_location(spark, "amounts_with_type")
+    (
         amounts.join(types, ["n_applic_infq", "c_mast_agrem_refer"], "left")
         .select(*amounts.columns, code("c_m").alias("code"), "act_type")
         .withColumn("__y", y)
+        .write.parquet(enriched)
     )
+    rows = spark.read.parquet(enriched)
     group = ["code", "act_type"]
     centre = rows.where(F.col("__y").isNotNull()).groupBy(*group).agg(
         F.percentile_approx("__y", 0.5, 10_000).alias("__median")
