@@ -91,3 +91,14 @@ def assert_matches_sql(df, tables_dir: str, sql: str) -> None:
     got = bag(df.collect())
     want = bag(expected)
     assert got == want, f"only in result: {list((got - want).items())[:3]}; only in SQL: {list((want - got).items())[:3]}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
+from tests.conftest import plan_text
 from widewright.operators import aggregates, columns, filters
 from widewright.operators.joins import left_join
 from widewright.operators.layout import by_key, cached
@@ -64,7 +65,7 @@ def test_year_filter_keeps_the_year_and_pushes_a_range(spark, sales, scratch):
     out = filters.in_year(df, "date", 2021)
     assert out.count() == 4
     assert filters.in_year(df, "date", 2022).count() == 0
-    plan = out._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(out)
     assert "GreaterThanOrEqual(date,2021-01-01)" in plan and "LessThan(date,2022-01-01)" in plan
 
 

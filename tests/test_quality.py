@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
+from tests.conftest import plan_text
 from widewright.operators.quality import between, failed_rules, not_null, validate, violations
 
 D = dt.date.fromisoformat
@@ -58,8 +60,8 @@ def test_timestamp_column_compares_by_day(spark):
 
 def test_all_rules_in_one_aggregate(sales):
     plan = validate(sales, [not_null("city"), not_null("id"), between("date", "2021-01-01", "2021-12-31")])
-    physical = plan._jdf.queryExecution().executedPlan().toString()
-    assert physical.count("Scan ExistingRDD") + physical.count("Scan parquet") <= 1
+    scans = [line for line in plan_text(plan).splitlines() if re.match(r"^\(\d+\) Scan", line)]
+    assert len(scans) == 1
 
 
 def test_text_null_word_is_not_null(spark):

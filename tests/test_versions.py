@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.conftest import bag
+from tests.conftest import bag, plan_text
 from widewright.operators.versions import current_roles, newest_per_key, roles_history
 from widewright.sources.tables import AGREEMENT_ROLES
 
@@ -51,4 +51,4 @@ def test_newest_per_key_is_a_grouped_reduction(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", None, "z"), ("b", 2, None)], "k STRING, r INT, v STRING")
     out = newest_per_key(df, ["k"], [F.col("r")])
     assert bag(out.collect()) == bag([("a", 3, "y"), ("b", 2, None)])
-    assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan_text(out)
