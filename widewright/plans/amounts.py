@@ -179,3 +179,34 @@ FROM (SELECT c_mast_agrem_refer, sum(m_orig)::DECIMAL(38,0) AS total_m_orig
       GROUP BY 1 HAVING sum(m_orig) IS NOT NULL)
 ORDER BY total_m_orig DESC, c_mast_agrem_refer LIMIT 10
 """
+
+
+INT32_MAX = 2**31 - 1
+
+
+def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspicious amount rows per (amount code, application), all counted in one pass.
+
+    ``n_null_amount``: no original amount; ``n_negative``: negative amount;
+    ``n_share_above_amount``: share larger than the amount; ``n_above_int32``:
+    amount too large for a 32-bit integer (a sign of a unit or type error
+    upstream).  ``n_rows`` counts all rows, repeats included.
+    """
+    m, share = F.col("m_orig"), F.col("m_orig_shar")
+    return _amounts(spark, tables_dir).groupBy(code("c_m").alias("code"), "n_applic_infq").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(m.isNull()).alias("n_null_amount"),
+        F.count_if(m < 0).alias("n_negative"),
+        F.count_if(share > m).alias("n_share_above_amount"),
+        F.count_if(m > F.lit(INT32_MAX)).alias("n_above_int32"),
+    )
+
+
+AMOUNT_ANOMALIES_SQL = """
+SELECT upper(trim(c_m)) AS code, n_applic_infq, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE m_orig IS NULL)::BIGINT AS n_null_amount,
+       count(*) FILTER (WHERE m_orig < 0)::BIGINT AS n_negative,
+       count(*) FILTER (WHERE m_orig_shar > m_orig)::BIGINT AS n_share_above_amount,
+       count(*) FILTER (WHERE m_orig > 2147483647)::BIGINT AS n_above_int32
+FROM agreement_amounts GROUP BY 1, 2
+"""

@@ -365,3 +365,41 @@ FROM d GROUP BY approval_year
 """
 
 OBJECT_STORE_ROUND_TRIP_SQL = "SELECT * FROM master_agreements"
+
+
+OPEN_STAGES = ("OPEN", "PENDING")
+
+
+def agreements_overdue_open(spark: SparkSession, tables_dir: str, on: str = "2023-12-31") -> DataFrame:
+    """Agreements still open or pending although their validity ended before date ``on``, per activity type.
+
+    Over distinct rows with an approval date, a validity period and a
+    reference; the validity ends at the approval date plus the period in
+    months.  Stage and activity type are compared trimmed and upper-cased.
+    ``n_agreements`` counts distinct (application, reference), ``n_rows``
+    distinct rows.
+    """
+    d = F.lit(dt.date.fromisoformat(on))
+    rows = _master(spark, tables_dir).distinct().where(
+        F.col("d_crdt_committee_aprv").isNotNull()
+        & F.col("n_mast_agrem_vali_per").isNotNull()
+        & F.col("c_mast_agrem_refer").isNotNull()
+        & code("c_act_mng_stg").isin(*OPEN_STAGES)
+        & (F.add_months("d_crdt_committee_aprv", F.col("n_mast_agrem_vali_per")) < d)
+    )
+    return rows.groupBy(code("c_act_type").alias("act_type")).agg(
+        F.countDistinct("n_applic_infq", "c_mast_agrem_refer").alias("n_agreements"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+AGREEMENTS_OVERDUE_OPEN_SQL = """
+SELECT upper(trim(c_act_type)) AS act_type,
+       count(DISTINCT (n_applic_infq, c_mast_agrem_refer))::BIGINT AS n_agreements,
+       count(*)::BIGINT AS n_rows
+FROM (SELECT DISTINCT * FROM master_agreements)
+WHERE d_crdt_committee_aprv IS NOT NULL AND n_mast_agrem_vali_per IS NOT NULL AND c_mast_agrem_refer IS NOT NULL
+  AND upper(trim(c_act_mng_stg)) IN ('OPEN', 'PENDING')
+  AND d_crdt_committee_aprv + to_months(n_mast_agrem_vali_per) < DATE '2023-12-31'
+GROUP BY 1
+"""
