@@ -61,9 +61,9 @@ def test_frequent_refs(spark, tables_dir):
         assert abs(c - counts[ref]) <= 0.001 * n
 
 
-def test_wide_profile(spark, sf01):
-    wide = agreements.build_wide_table(agreements.load_tables(spark, sf01)).toPandas()
-    got = {r.column_name: r for r in agreements.wide_table_profile(spark, sf01).collect()}
+def test_wide_profile(spark, tables_dir):
+    wide = agreements.build_wide_table(agreements.load_tables(spark, tables_dir)).toPandas()
+    got = {r.column_name: r for r in agreements.wide_table_profile(spark, tables_dir).collect()}
     assert list(got) == list(wide.columns)
     for c in wide.columns:
         assert got[c].n_rows == len(wide)

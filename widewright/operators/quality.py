@@ -98,7 +98,17 @@ def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for i, rule in enumerate(rules):
         aggs.append(F.count_if(missing(df, rule)).alias(f"__m{i}"))
         aggs.append(F.count_if(unexpected(df, rule)).alias(f"__u{i}"))
-    totals = df.agg(*aggs)
+    return report_from_totals(df.agg(*aggs), rules)
+
+
+def report_from_totals(totals: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Report rows from a one-row table of counts.
+
+    ``totals`` holds ``__n`` (rows) and, for rule ``i``, ``__m{i}`` (missing)
+    and ``__u{i}`` (unexpected); jobs that can count without materializing
+    the rows they check (for example over a join's fan-out) build it
+    themselves.
+    """
     rows = F.array(*[
         F.struct(
             F.lit(rule.rule_name).alias("rule"),
