@@ -102,3 +102,14 @@ def test_idempotent_receipts_load(spark, odd, scratch):
     shop.load_receipts(receipts, table)
     got = spark.read.parquet(table)
     assert bag(got.collect()) == bag(receipts.distinct().collect())
+
+
+def test_compacted_roles_table_has_one_row_per_role(spark, odd, scratch):
+    table = os.path.join(scratch, "table")
+    rows = roles._roles(spark, odd)
+    roles.upsert_current_roles(rows.where("eventdate < '2023-01-01'"), table)
+    roles.upsert_current_roles(rows, table)
+    compacted = roles.compact_current_roles(spark, table, os.path.join(scratch, "compacted"))
+    want = roles.current_roles(rows)
+    assert compacted.count() == want.count()
+    assert bag(compacted.collect()) == bag(want.collect())
