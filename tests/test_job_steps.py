@@ -79,3 +79,18 @@ def test_sink_modes_last_error_changes_nothing(spark, odd, scratch):
     got = shop.parquet_sink_modes(spark, odd, out)
     years = {r.date.year for r in got.collect()}
     assert years <= {2020, 2021}
+
+
+def test_keyed_export_files_hold_the_receipts(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from widewright.sources import read_csv
+    from widewright.sources.tables import RECEIPTS
+
+    out = os.path.join(scratch, "export")
+    report = shop.keyed_city_export(spark, odd, 3, out).collect()
+    assert all(r.n_files == 1 for r in report)
+    back = read_csv(spark, out, RECEIPTS, lossless=True)
+    assert bag(back.collect()) == bag(shop._receipts(spark, odd).collect())
+    files_with_rows = back.select(F.input_file_name()).distinct().count()
+    assert files_with_rows <= 3
