@@ -113,3 +113,14 @@ def test_compacted_roles_table_has_one_row_per_role(spark, odd, scratch):
     want = roles.current_roles(rows)
     assert compacted.count() == want.count()
     assert bag(compacted.collect()) == bag(want.collect())
+
+
+def test_compacted_group_totals(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    root, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    stream_in_two_runs(spark, odd, "receipts", scratch,
+                       lambda s: jobs.stream_group_totals(s, ["city"], [F.sum("amount").alias("total_amount")], root, ck))
+    compacted = jobs.compact_group_totals(spark, root, ["city"], os.path.join(scratch, "compacted"))
+    want = shop.receipts_total_by_city(spark, odd).withColumnRenamed("total_amount_per_country", "total_amount")
+    assert bag(compacted.collect()) == bag(want.collect())
