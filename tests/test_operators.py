@@ -50,6 +50,11 @@ def test_lenient_cast_turns_bad_text_into_null(spark):
     assert [r.v for r in columns.cast(df, {"v": "int"}, lenient=True).collect()] == [1, None, None]
 
 
+def test_drop_by_name_and_column(sales):
+    assert columns.drop(sales, ["amount", "absent"]).columns == ["id", "date", "city"]
+    assert columns.drop(sales, [sales.city]).columns == ["id", "date", "amount"]
+
+
 def test_rename_keeps_position(sales):
     out = columns.rename(sales, {"amount": "total_amount", "absent": "ignored"})
     assert out.columns == ["id", "date", "total_amount", "city"]

@@ -14,6 +14,7 @@ from widewright.operators.aggregates import count_above, sum_by
 from widewright.operators.columns import rename, upper, with_year
 from widewright.operators.filters import above
 from widewright.operators.joins import left_join
+from widewright.operators.layout import by_key, cached
 from widewright.operators.quality import between, not_null, validate
 from widewright.operators.upsert import insert_new_keys
 from widewright.session import fresh_location, table_path
@@ -125,7 +126,7 @@ def keyed_city_export(spark: SparkSession, tables_dir: str, n: int = 2, output:
     its file that large: keeping a city in one file is the point of the export.
     """
     output = output or fresh_location(spark, "keyed_city_export")
-    write_csv(_receipts(spark, tables_dir).repartition(n, "city"), output, "overwrite", lossless=True,
+    write_csv(by_key(_receipts(spark, tables_dir), n, ["city"]), output, "overwrite", lossless=True,
               inputs=[table_path(tables_dir, "receipts")])
     back = read_csv(spark, output, RECEIPTS, lossless=True).select("*", F.col("_metadata.file_path").alias("file"))
     return back.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("file").alias("n_files"))
@@ -182,11 +183,10 @@ def repeat_customers(orders: DataFrame, t: int = 1) -> DataFrame:
     return count_above(orders, ["customer_id"], "total_orders", t)
 
 
-def orders_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_checks(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders job's checks: receipt amounts (as total_amount) not NULL, order dates in 2021."""
-    receipts = rename(_receipts(spark, tables_dir), {"amount": "total_amount"})
-    amounts = validate(receipts, [not_null("total_amount", 1, NOT_NULL_RULE)])
-    dated = order_date_cast(spark, tables_dir)
+    amounts = validate(rename(receipts, {"amount": "total_amount"}), [not_null("total_amount", 1, NOT_NULL_RULE)])
+    dated = orders.withColumn("order_date", iso_date("order_date"))
     dates = validate(dated, [between("order_date", "2021-01-01", "2021-12-31", 1, BETWEEN_RULE)])
     return amounts.unionByName(dates)
 
@@ -194,14 +194,18 @@ def orders_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_report(spark: SparkSession, tables_dir: str, t: int = 1, output: str | None = None) -> DataFrame:
     """Repeat customers written as CSV (header customer_id,total_orders), with the job's checks.
 
-    The check report is written next to the CSV as Parquet (``checks``);
-    a failing check is reported there and never stops the job.  Returns the
-    repeat customers read back from the CSV files.
+    The orders feed two writes (the CSV and the check report), so they are
+    cached for the two and released afterwards.  The check report is written
+    next to the CSV as Parquet (``checks``); a failing check is reported there
+    and never stops the job.  Returns the repeat customers read back from the
+    CSV files.
     """
     output = output or fresh_location(spark, "orders_report")
-    write_csv(repeat_customers(_orders(spark, tables_dir), t), f"{output}/repeat_customers", "overwrite",
-              inputs=[table_path(tables_dir, "shop_orders")])
-    write_parquet(orders_checks(spark, tables_dir), f"{output}/checks", "overwrite")
+    inputs = [table_path(tables_dir, "shop_orders"), table_path(tables_dir, "receipts")]
+    with cached(_orders(spark, tables_dir)) as orders:
+        write_csv(repeat_customers(orders, t), f"{output}/repeat_customers", "overwrite", inputs=inputs)
+        write_parquet(orders_checks(_receipts(spark, tables_dir), orders), f"{output}/checks", "overwrite",
+                      inputs=inputs)
     return read_csv(spark, f"{output}/repeat_customers", "customer_id BIGINT, total_orders BIGINT")
 
 
