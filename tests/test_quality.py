@@ -75,3 +75,18 @@ def test_failed_rules_sorted(spark):
     df = spark.createDataFrame([(None, None), (1, "x")], "a INT, b STRING")
     out = df.select(failed_rules(df, [("z_b", F.col("b").isNull()), ("a_a", F.col("a").isNull())]).alias("f"))
     assert [r.f for r in out.collect()] == [["a_a", "z_b"], []]
+
+
+def test_rule_failures_match_each_rules_violations(spark, odd):
+    from collections import Counter
+
+    from widewright.plans import master
+
+    df = master._master(spark, odd)
+    failures = master.agreement_rule_failures(spark, odd)
+    counts = Counter((r.rule, r.column_name) for r in failures.select("rule", "column_name").collect())
+    report = {(r.rule, r.column_name): r.unexpected_count for r in master.agreement_quality_report(spark, odd).collect()}
+    assert {k: counts.get(k, 0) for k in report} == report
+    for rule in master.AGREEMENT_SUITE:
+        got = failures.where((failures.rule == rule.rule_name) & (failures.column_name == rule.column)).drop("rule", "column_name")
+        assert got.exceptAll(violations(df, rule)).count() == 0

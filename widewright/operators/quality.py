@@ -138,3 +138,14 @@ def failed_rules(df: DataFrame, named_checks: Sequence[tuple[str, Column]]) -> C
     """ARRAY<STRING> of the names whose check is true for the row, in alphabetical order."""
     flags = F.array(*[F.when(check, F.lit(name)) for name, check in named_checks])
     return F.array_sort(F.array_compact(flags))
+
+
+def rule_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every (row, broken rule) pair of ``df``, from one pass: the row's columns, then rule and column_name."""
+    tags = F.array(*[
+        F.when(unexpected(df, r), F.struct(F.lit(r.rule_name).alias("rule"), F.lit(r.column).alias("column_name")))
+        for r in rules
+    ])
+    return df.select(*df.columns, F.explode(F.array_compact(tags)).alias("__failure")).select(
+        *df.columns, "__failure.rule", "__failure.column_name"
+    )

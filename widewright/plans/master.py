@@ -12,7 +12,7 @@ from widewright.functions.dates import in_year
 from widewright.functions.text import code
 from widewright.operators.aggregates import first_n
 from widewright.operators.joins import left_join
-from widewright.operators.quality import between, failed_rules, not_null, validate
+from widewright.operators.quality import between, failed_rules, not_null, rule_failures, validate
 from widewright.operators.reshape import bernoulli_sample, count_pivot, running_total
 from widewright.session import fresh_location, table_path
 from widewright.sources.readers import from_rows, read_parquet
@@ -87,10 +87,15 @@ AGREEMENT_SUITE = [
 
 
 def agreement_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The agreements rule suite, one report row per rule; failing rows via ``quality.violations``."""
+    """The agreements rule suite, one report row per rule (failing rows: :func:`agreement_rule_failures`)."""
     return validate(_master(spark, tables_dir), AGREEMENT_SUITE)
 
 
+def agreement_rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agreement rows breaking each rule of the suite, tagged with the rule, in one pass."""
+    return rule_failures(_master(spark, tables_dir), AGREEMENT_SUITE)
+
+
 def _blank(column: str):
     return F.col(column).isNull() | (F.trim(F.col(column)) == "")
 
