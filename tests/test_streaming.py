@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.conftest import bag
 from widewright.plans import risk, roles, shop

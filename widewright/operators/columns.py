@@ -34,11 +34,6 @@ def cast(df: DataFrame, types: Mapping[str, DataType | str], *, lenient: bool =
     )
 
 
-def transform_in_place(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Replace column ``name`` by ``expr`` at the same position."""
-    return df.withColumn(name, expr)
-
-
 def with_year(df: DataFrame, name: str, date_column: str) -> DataFrame:
     """Append (or replace) an INT column holding the calendar year of ``date_column``."""
     return df.withColumn(name, F.year(F.col(date_column)))

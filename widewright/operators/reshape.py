@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL, text exact) appear once."""
-    return df.distinct()
-
-
 def running_total(df: DataFrame, partition: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add the cumulative sum of ``value`` over ``order`` within each partition.
 

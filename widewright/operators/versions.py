@@ -90,16 +90,6 @@ def newest_by_dates(df: DataFrame, keys: Sequence[str], ranking: Sequence[tuple[
     return best.select(*[F.col(c) if c in keys else decoded[c].alias(c) for c in df.columns])
 
 
-def role_ranking() -> list[Column]:
-    """Latest snapshot, then an open role (NULL end), then latest end, then latest start."""
-    return [
-        F.col("eventdate"),
-        F.col("d_end_actr_agrem").isNull(),
-        F.col("d_end_actr_agrem"),
-        F.col("d_str_actr_agrem"),
-    ]
-
-
 def _role_parts(with_snapshot: bool) -> list[tuple[Column, str, str | None]]:
     end = F.col("d_end_actr_agrem")
     parts = [
