@@ -41,10 +41,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     labels = spark.read.parquet(f"{work}/round=0")
     for i in range(1, max_rounds + 1):
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        reach = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("reach"))
-        step = labels.join(reach, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("reach", "label")).alias("label")
-        )
+        # A node's candidates are its hubs' labels and its own label, so one grouped
+        # minimum gives the new label and carries the old one along.
+        candidates = edges.join(hub_label, "hub").select(
+            "node", F.col("hub_label").alias("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        ).unionByName(labels.select("node", "label", F.col("label").alias("old")))
+        step = candidates.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         jumped = (
             step.alias("a")
             .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
