@@ -17,7 +17,7 @@ from widewright.functions import code, csv_fields, date_text_problem, iso_date,
 def python_date(text):
     if text is None:
         return None
-    t = text.strip(" ")
+    t = text.strip(" \t\n\r\f\v")
     if len(t) != 10 or t[4] != "-" or t[7] != "-" or not (t[:4] + t[5:7] + t[8:]).isdigit():
         return None
     try:
@@ -26,7 +26,7 @@ def python_date(text):
         return None
 
 
-DATE_TEXTS = ["2021-01-05", " 2021-01-05 ", "2021-02-30", "2021-1-05", "2021/01/05", "null", "NULL", "", "  ",
+DATE_TEXTS = ["2021-01-05", " 2021-01-05 ", "\t2021-01-05\n", "2021-02-30", "2021-1-05", "2021/01/05", "null", "NULL", "", "  ",
               None, "20210-01-01", "2024-02-29", "2023-02-29", "0001-01-01", "abcd-ef-gh"]
 
 
@@ -64,8 +64,8 @@ def test_csv_fields_match_python_csv(spark, values):
 
 
 def test_code_folds_case_and_spaces(spark):
-    df = spark.createDataFrame([(" open",), ("OPEN ",), ("open",), (None,)], "s STRING")
-    assert [r.c for r in df.select(code("s").alias("c")).collect()] == ["OPEN", "OPEN", "OPEN", None]
+    df = spark.createDataFrame([(" open",), ("OPEN ",), ("open",), ("\topen\r\n",), (None,)], "s STRING")
+    assert [r.c for r in df.select(code("s").alias("c")).collect()] == ["OPEN", "OPEN", "OPEN", "OPEN", None]
 
 
 def test_normalized_name(spark):

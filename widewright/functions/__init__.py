@@ -2,7 +2,7 @@
 
 from widewright.functions.csvfields import csv_fields
 from widewright.functions.dates import date_text_problem, in_year, iso_date
-from widewright.functions.text import code, nfc, normalized_name
+from widewright.functions.text import code, nfc, normalized_name, strip_ws
 
 __all__ = [
     "code",
@@ -12,4 +12,5 @@ __all__ = [
     "iso_date",
     "nfc",
     "normalized_name",
+    "strip_ws",
 ]

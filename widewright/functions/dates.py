@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from widewright.functions.text import strip_ws
+
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -15,12 +17,12 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_date(c: Column | str) -> Column:
-    """DATE of text that, without surrounding spaces, is a real date written YYYY-MM-DD; else NULL.
+    """DATE of text that, without surrounding white space, is a real date written YYYY-MM-DD; else NULL.
 
     Never raises: NULL, empty text, other layouts and impossible dates such as
     2021-02-30 all give NULL.
     """
-    t = F.trim(_col(c))
+    t = strip_ws(_col(c))
     return F.when(t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
@@ -31,7 +33,7 @@ def date_text_problem(c: Column | str) -> Column:
     impossible_date (right layout, no such day), bad_format.
     """
     raw = _col(c)
-    t = F.trim(raw)
+    t = strip_ws(raw)
     return (
         F.when(raw.isNull(), F.lit("missing"))
         .when(t == "", F.lit("empty"))

@@ -17,14 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# The ASCII white-space characters removed around codes, dates and names.
+WHITESPACE = " \t\n\r\f\v"
+
+
+def strip_ws(c: Column | str) -> Column:
+    """Text without surrounding white space (space, tab, line breaks, form feed, vertical tab)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.btrim(col, F.lit(WHITESPACE))
+
+
 def code(c: Column | str) -> Column:
-    """Upper-case code with surrounding spaces removed; NULL stays NULL.
+    """Upper-case code with surrounding white space removed; NULL stays NULL.
 
     Spark's ``upper`` applies full, locale-independent Unicode case mapping
     (``ß`` becomes ``SS``).
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.trim(col))
+    return F.upper(strip_ws(c))
 
 
 def _nfc(value):

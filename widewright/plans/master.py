@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widewright.functions.dates import in_year
-from widewright.functions.text import code
+from widewright.functions.text import code, strip_ws
 from widewright.operators.aggregates import first_n
 from widewright.operators.joins import left_join
 from widewright.operators.quality import between, failed_rules, not_null, rule_failures, validate
@@ -96,7 +96,7 @@ def agreement_rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _blank(column: str):
-    return F.col(column).isNull() | (F.trim(F.col(column)) == "")
+    return F.col(column).isNull() | (strip_ws(column) == "")
 
 
 def quarantine_checks():

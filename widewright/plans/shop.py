@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widewright.functions.dates import date_text_problem, in_year, iso_date
-from widewright.functions.text import nfc
+from widewright.functions.text import nfc, strip_ws
 from widewright.operators.aggregates import count_above, sum_by
 from widewright.operators.columns import rename, upper, with_year
 from widewright.operators.filters import above
@@ -73,7 +73,7 @@ def _unique_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _city_key(raw_city_totals: DataFrame) -> DataFrame:
     """Replace ``city`` by its key (NFC, trimmed, upper-case) on already aggregated rows."""
-    return raw_city_totals.withColumn("city", F.upper(F.trim(nfc("city"))))
+    return raw_city_totals.withColumn("city", F.upper(strip_ws(nfc("city"))))
 
 
 def city_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
