@@ -28,3 +28,12 @@ def test_run_writes_the_result(spark, odd, scratch):
 def test_run_refuses_the_input_folder(spark, odd):
     with pytest.raises(Exception):
         cli.main(["run", "receipts_total_by_city", odd, odd, "--mode", "overwrite"])
+
+
+def test_run_writes_lossless_csv(spark, odd, scratch):
+    from widewright.sources import read_csv
+
+    out = os.path.join(scratch, "totals_csv")
+    assert cli.main(["run", "receipts_total_by_city", odd, out, "--format", "csv"]) == 0
+    back = read_csv(spark, out, "city STRING, total_amount_per_country BIGINT", lossless=True)
+    assert bag(back.collect()) == bag(shop.receipts_total_by_city(spark, odd).collect())
