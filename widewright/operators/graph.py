@@ -5,62 +5,63 @@ edges would emit every pair inside an agreement, so the graph is kept
 bipartite: party -- agreement edges.  Labels spread by min-label propagation:
 each hub takes the smallest label of its nodes, each node the smallest label
 of its hubs, and every round also jumps a node to its label's own label, which
-roughly doubles the distance covered per round.  All steps are grouped minima
-and equi-joins, so a party in a very large share of agreements is handled by
-partial aggregation and adaptive skew splitting, never by one task holding a
-whole group.
+roughly doubles the distance covered per round.
 
-The distinct edges are written once, and each round's labels are written
-as Parquet under the session's shared checkpoint folder and read back: that
-cuts the lineage (a lost executor costs
-at most one round), computes each round once, and the written ``changed``
-flag makes the convergence test a scan of one column.
+One component, hub or node may hold a large share of all rows.  Grouped minima
+combine before they shuffle, and their results are written as Parquet before
+they are joined: adaptive execution splits a hot key only when both sides of a
+join come straight from a shuffle, not from an aggregate.  The written tables
+also cut the lineage, so a lost executor costs at most one step.  A round's
+tables are deleted once the next round is complete.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widewright.session import fresh_location
+from widewright.session import fresh_location, remove_location
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared hubs.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``node`` and
-    ``hub``.  Returns ``node, component``.  Raises if labels still change
-    after ``max_rounds`` rounds.
+    ``hub``.  Returns ``node, component``.  Rounds go on until no label
+    changes; labels only ever decrease, so that happens for every graph.
     """
     spark = nodes.sparkSession
     work = fresh_location(spark, "components")
-    edges.where(F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct().write.parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    start = nodes.where(F.col("node").isNotNull()).distinct().select("node", F.col("node").alias("label"))
-    start.write.parquet(f"{work}/round=0")
-    labels = spark.read.parquet(f"{work}/round=0")
-    for i in range(1, max_rounds + 1):
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    edges = written(edges.where(F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "edges")
+    labels = written(
+        nodes.where(F.col("node").isNotNull()).distinct().select("node", F.col("node").alias("label")), "round=0/labels"
+    )
+    for i in count(1):
+        hubs = written(
+            edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")), f"round={i}/hubs"
+        )
         # A node's candidates are its hubs' labels and its own label, so one grouped
         # minimum gives the new label and carries the old one along.
-        candidates = edges.join(hub_label, "hub").select(
+        candidates = edges.join(hubs, "hub").select(
             "node", F.col("hub_label").alias("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         ).unionByName(labels.select("node", "label", F.col("label").alias("old")))
-        step = candidates.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-                F.col("a.old").alias("old"),
-            )
+        step = written(
+            candidates.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")), f"round={i}/step"
         )
-        jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).write.parquet(
-            f"{work}/round={i}"
+        jumps = step.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        done = written(
+            step.join(jumps, "label", "left").select(
+                "node", F.least("label", "next").alias("label"), (F.least("label", "next") != F.col("old")).alias("changed")
+            ), f"round={i}/labels",
         )
-        written = spark.read.parquet(f"{work}/round={i}")
-        labels = written.select("node", "label")
-        if written.where("changed").limit(1).count() == 0:
+        labels = done.select("node", "label")
+        remove_location(spark, f"{work}/round={i - 1}")
+        if done.where("changed").isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -46,3 +46,9 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of input table ``name`` under ``tables_dir`` (one Parquet file or folder each)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def remove_location(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job made itself with :func:`fresh_location`."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
