@@ -23,14 +23,12 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from widewright.llm.batches import lists, map_texts
+from widewright.llm.batches import lists, map_texts, word_hashes
 from widewright.operators.graph import connected_components
 from widewright.session import fresh_location, table_path
 
@@ -47,19 +45,6 @@ def partial_keys(percent: int) -> int:
     return n
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, A-Z lower-cased, words parted by ASCII white space; and words per text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    offsets = split.offsets.to_numpy()
-    flat = split.values.slice(offsets[0], offsets[-1] - offsets[0])
-    real = pc.binary_length(flat).to_numpy(zero_copy_only=False) > 0
-    coded = flat.filter(pa.array(real)).dictionary_encode()
-    distinct = np.array(coded.dictionary.to_pylist(), object)
-    hashes = pd.util.hash_array(distinct, categorize=False) if len(distinct) else np.zeros(0, np.uint64)
-    row = np.repeat(np.arange(len(texts)), np.diff(offsets))[real]
-    return hashes[coded.indices.to_numpy(zero_copy_only=False)], np.bincount(row, minlength=len(texts))
-
-
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts, one text after the other, and the size of each set.
 
