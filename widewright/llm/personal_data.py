@@ -269,7 +269,8 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     spans = F.col("personal_data")
     plain = F.filter(spans, lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return find_personal_data(docs, keep=["doc_id"]).select(
         "doc_id", *counts,
         F.sha2(_written(plain), 256).alias("base_sha256"),
