@@ -35,21 +35,21 @@ _KEPT_WORDS = 500_000
 def pack(ids: np.ndarray, share: float = 0.9) -> bytes:
     """Encode ids; ``share`` of each block's differences fit its bit width, the rest become exceptions."""
     n = len(ids)
-    table = np.resize(ids, (-(-n // BLOCK), BLOCK)).astype(np.int64) if n else np.zeros((0, BLOCK), np.int64)
+    table = np.resize(ids, (-(-n // BLOCK), BLOCK)).astype(np.uint32) if n else np.zeros((0, BLOCK), np.uint32)
     if n % BLOCK:
         table[-1, n % BLOCK:] = ids[-1]
-    least = table.min(1, initial=1 << 32)
+    least = table.min(1, initial=0xFFFFFFFF)
     gaps = table - least[:, None]
     typical = np.partition(gaps, int(share * (BLOCK - 1)), axis=1)[:, int(share * (BLOCK - 1))]
-    widths = np.ceil(np.log2(typical + 1)).astype(np.int64)
+    widths = np.ceil(np.log2(typical.astype(np.float64) + 1)).astype(np.int64)
     planes: dict[int, np.ndarray] = {}
     for width in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == width)
-        bits = (gaps[rows, None, :] >> np.arange(width)[None, :, None] & 1).astype(np.uint8)
+        bits = (gaps[rows, None, :] >> np.arange(width, dtype=np.uint32)[None, :, None]).astype(np.uint8) & 1
         planes |= dict(zip(rows.tolist(), np.packbits(bits, axis=2), strict=True))
     blocks = []
     for i, width in enumerate(widths.tolist()):
-        places = np.flatnonzero(gaps[i] >> width)
+        places = np.flatnonzero(gaps[i] >= 1 << width) if width < 32 else np.zeros(0, np.int64)
         head = np.array([least[i], width, len(places)], "<u4")
         blocks.append(b"".join((
             head.tobytes(), planes[i].tobytes(), places.astype("<u2").tobytes(), gaps[i, places].astype("<u4").tobytes()
@@ -64,19 +64,21 @@ def unpack(payload: bytes) -> np.ndarray:
     count = -(-n // BLOCK)
     starts = np.frombuffer(payload, "<u4", count + 1, 4).tolist()
     heads = np.array([np.frombuffer(payload, "<u4", 3, s) for s in starts[:-1]], np.int64).reshape(count, 3)
-    out = np.zeros((count, BLOCK), np.int64)
+    out = np.zeros((count, BLOCK), np.uint32)
     for width in np.unique(heads[:, 1]).tolist():
         rows = np.flatnonzero(heads[:, 1] == width)
         size = width * BLOCK // 8
         packed = np.array([np.frombuffer(payload, np.uint8, size, starts[i] + 12) for i in rows])
         bits = np.unpackbits(packed.reshape(len(rows), width, BLOCK // 8), axis=2)
+        values = np.zeros((len(rows), BLOCK), np.uint32)
         for b in range(width):
-            out[rows] |= bits[:, b].astype(np.int64) << b
+            values |= bits[:, b].astype(np.uint32) << np.uint32(b)
+        out[rows] = values
     for i in np.flatnonzero(heads[:, 2]).tolist():
         at = starts[i] + 12 + heads[i, 1] * BLOCK // 8
         places = np.frombuffer(payload, "<u2", heads[i, 2], at)
         out[i, places] = np.frombuffer(payload, "<u4", heads[i, 2], at + 2 * heads[i, 2])
-    return (out + heads[:, :1]).ravel()[:n].astype(np.uint32)
+    return (out + heads[:, :1].astype(np.uint32)).ravel()[:n]
 
 
 class WordTokenizer:
@@ -91,14 +93,30 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.slots: dict[str, int] = {}
-        self.ids, self.counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        self.ids, self.counts, self.first = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int64)
-        self.ids = [np.concatenate([*self.ids, np.array(encoding.ids, np.uint32)])]
-        self.counts = [np.concatenate([*self.counts, np.bincount(owners, minlength=len(words))])]
+    def add(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
         self.slots |= zip(words, range(len(self.slots), len(self.slots) + len(words)), strict=True)
+        self.ids = np.concatenate([self.ids, ids])
+        self.counts = np.concatenate([self.counts, counts])
+        self.first = np.cumsum(self.counts) - self.counts
+
+    def of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, one after the other, and the number of ids of each."""
+        each = self.counts[slots]
+        ends = np.cumsum(each)
+        return self.ids[np.repeat(self.first[slots] - ends + each, each) + np.arange(each.sum())], each
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words; a full stop or comma after a letter or digit is a token of its own."""
+        bare = [w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalnum() else w for w in words]
+        if new := [w for w in dict.fromkeys([".", ",", *bare]) if w not in self.slots]:
+            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            self.add(new, np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
+        marked = [(w, b) for w, b in zip(words, bare, strict=True) if len(w) > len(b)]
+        pairs = np.array([(self.slots[b], self.slots[w[-1]]) for w, b in marked], np.int64).ravel()
+        ids, each = self.of(pairs)
+        self.add([w for w, _ in marked], ids, each.reshape(-1, 2).sum(1))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of ids of each."""
@@ -113,14 +131,9 @@ class WordTokenizer:
         if new := [w for w in words if w not in self.slots]:
             self.learn(new)
         slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        counts, ids = self.counts[0], self.ids[0]
-        first = np.cumsum(counts) - counts
         at = slots[coded.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros(0, np.int64)
-        each = counts[at]
-        ends = np.cumsum(each)
-        flat = ids[np.repeat(first[at] - ends + each, each) + np.arange(ends[-1] if len(ends) else 0)]
-        totals = np.append(0, ends)[offsets - offsets[0]]
-        return flat, np.diff(totals)
+        flat, each = self.of(at)
+        return flat, np.diff(np.append(0, np.cumsum(each))[offsets - offsets[0]])
 
 
 def default_tokenizer() -> str:
