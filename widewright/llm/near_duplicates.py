@@ -182,17 +182,17 @@ def near_duplicate_groups(
     )
     open_ids = written(labelled.join(open_keys, "table_key"), "open_buckets")
     sets = written(sets_of(open_ids.select("id").distinct(), docs, key, text, words), "open_sets")
-    left = written(open_ids.join(written(linkable(sets, percent), "linkable"), "id"), "candidates")
-    right = left.select(
-        "table_key", F.col("id").alias("b"), F.col("component").alias("other"),
-        F.col("size").alias("size_b"), F.col("common").alias("common_b"),
-    )
+    chosen = open_ids.join(written(linkable(sets, percent), "linkable"), "id")
+    shared_keys = chosen.groupBy("id").agg(F.collect_set("table_key").alias("keys"))  # at most one per table
+    left = written(chosen.join(shared_keys, "id"), "candidates")
+    right = left.select("table_key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "common", "keys")))
     most = F.least("common", "common_b")  # shared shingles at most
     rest = (
-        left.withColumnRenamed("id", "a").join(right, "table_key")
-        .where("a < b AND component <> other")
+        left.join(right, "table_key").where("id < id_b AND component <> component_b")
         .where(100 * most >= percent * (F.col("size") + F.col("size_b") - most))
-        .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+        # A pair that shares several keys is formed at the smallest of them only.
+        .where(F.array_min(F.array_intersect("keys", "keys_b")) == F.col("table_key"))
+        .select(F.col("id").alias("a"), F.col("id_b").alias("b")).join(pairs, ["a", "b"], "left_anti")
     )
     more = written(confirmed(written(rest, "more_pairs"), sets, percent), "more_links")
     if not more.isEmpty():

@@ -33,7 +33,10 @@ _TAIL = "<|im_end|>\n"
 def _completion(turns: Column, shared: Column) -> Column:
     """Segments of the turns after the shared ones: the frame of a turn never counts, an assistant's words and end do."""
     rest = F.slice(turns, shared + 1, F.greatest(F.size(turns) - shared, F.lit(0)))
-    segment = lambda text, counts: F.struct(text.alias("text"), counts.alias("counts"))
+
+    def segment(words: Column, counts: Column) -> Column:
+        return F.struct(words.alias("text"), counts.alias("counts"))
+
     return F.flatten(F.transform(rest, lambda t: F.array(
         segment(_head(t), F.lit(False)),
         segment(F.concat(t["text"], F.lit(_TAIL)), t["role"] == "assistant"),

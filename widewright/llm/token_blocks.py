@@ -81,6 +81,11 @@ def unpack(payload: bytes) -> np.ndarray:
     return (out + heads[:, :1].astype(np.uint32)).ravel()[:n]
 
 
+def stands_alone(character: str) -> bool:
+    """Whether it is a Latin letter or digit, and one that stays a single letter, without a mark, in lower case."""
+    return character.isalnum() and character < "\u0250" and len(character.lower()) == 1
+
+
 class WordTokenizer:
     """A tokenizer whose tokens never span white space, run once for each distinct word.
 
@@ -109,7 +114,7 @@ class WordTokenizer:
 
     def learn(self, words: list[str]) -> None:
         """Tokenize new words; a full stop or comma after a letter or digit is a token of its own."""
-        bare = [w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalnum() else w for w in words]
+        bare = [w[:-1] if w[-1:] in (".", ",") and stands_alone(w[-2:-1]) else w for w in words]
         if new := [w for w in dict.fromkeys([".", ",", *bare]) if w not in self.slots]:
             encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             self.add(new, np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
