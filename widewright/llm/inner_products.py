@@ -138,8 +138,9 @@ def _search(vectors: DataFrame, bands: DataFrame, k: int, work: str) -> DataFram
                 bound = v_first @ q_first[i] + rest[0] * rest[1][i] + 1e-7 * (1 + scale[i])
                 near = np.flatnonzero(bound >= floors[i])
                 scores = dot(q[i:i + 1], v[near])[0]
+                reach = np.flatnonzero(scores >= floors[i])
+                near, scores = near[reach], scores[reach]
                 chosen = best(scores, ids[near], q_ids[i], k)
-                chosen = chosen[scores[chosen] >= floors[i]]
                 out["query_id"].append(np.full(len(chosen), q_ids[i]))
                 out["vec_id"].append(ids[near][chosen])
                 out["score"].append(scores[chosen])
