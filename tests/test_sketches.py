@@ -124,3 +124,12 @@ def test_party_components_on_roles(spark, odd):
     sizes = Counter(comp.values())
     got = {row.c_part_refer: (row.component_id, row.component_size) for row in roles.party_components(spark, odd).collect()}
     assert got == {n: (c, sizes[c]) for n, c in comp.items()}
+
+
+def test_sample_does_not_depend_on_the_split_into_tasks(spark):
+    from widewright.operators.reshape import bernoulli_sample
+
+    rows = spark.range(4000).selectExpr("id % 1000 AS a", "'x' AS b")
+    few, many = (sorted(map(tuple, bernoulli_sample(rows.repartition(n), 0.1, 5).collect())) for n in (2, 16))
+    assert few == many and 300 < len(few) < 500
+    assert len(set(few)) < len(few) < 4 * len(set(few))

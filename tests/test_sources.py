@@ -86,7 +86,7 @@ def test_typed_csv_read_is_lenient_and_checks_header(spark, scratch):
     got = sorted(tuple(r) for r in read_csv_typed(spark, scratch + "/o.csv", schema).collect())
     assert got == [(1, 7, dt.date(2021, 1, 5)), (2, None, None), (3, None, None), (4, 8, None), (5, 9, None)]
     with open(scratch + "/bad.csv", "w") as f:
-        f.write("customer_id,order_id,order_date\n1,2,2021-01-01\n")
+        f.write("customer_id,order_number,order_date\n1,2,2021-01-01\n")
     with pytest.raises(Exception):
         read_csv_typed(spark, scratch + "/bad.csv", schema).collect()
 
@@ -133,3 +133,23 @@ def test_object_store_settings_hold_no_secret():
     conf = object_store_settings(endpoint="http://store.example:9000", path_style=True)
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
     assert not any("secret" in k.lower() or "access.key" in k.lower() for k in conf)
+
+
+def test_overwrite_guard_knows_a_folder_by_any_name(spark, scratch):
+    from widewright.sources import write_parquet
+
+    spark.range(3).write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
+    for name in (f"file:{scratch}/t", f"file://{scratch}//t", f"{scratch}/x/../t", scratch):
+        with pytest.raises(OverwriteOfInputError):
+            write_parquet(df, name, "overwrite")
+    write_parquet(df, f"{scratch}/t2", "overwrite")
+
+
+def test_declared_csv_binds_by_header_name_and_text_partitions(spark, scratch):
+    from widewright.sources.readers import read_csv_typed, read_raw_csv_partition
+
+    spark.createDataFrame([("2021-01-02", 1)], "d string, n int").write.option("header", True).csv(f"{scratch}/c")
+    assert [tuple(map(str, r)) for r in read_csv_typed(spark, f"{scratch}/c", spark.createDataFrame([], "n int, d date").schema).collect()] == [("1", "2021-01-02")]
+    spark.createDataFrame([("a,b", "007"), ("c,d", "7")], "value string, sig string").write.partitionBy("sig").text(f"{scratch}/f")
+    assert [tuple(r) for r in read_raw_csv_partition(spark, f"{scratch}/f", {"sig": "007"}, 2).collect()] == [("a", "b")]

@@ -43,11 +43,16 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, per_stratum: Map
                      stratum: Column | None = None) -> DataFrame:
     """Take each row independently with probability ``fraction`` (or its stratum's own fraction).
 
-    Uses Spark's seeded per-partition generator: the same seed over the same
-    input files gives the same sample, with no shuffle and no driver work.
+    The decision is a hash of the seed, the row's values and the number of the
+    copy among equal rows, so the same seed and rows give the same sample
+    however the input is split into tasks, and repeated rows are drawn
+    independently.
     """
     p = F.lit(float(fraction))
     if per_stratum and stratum is not None:
         for value, f in per_stratum.items():
             p = F.when(stratum.eqNullSafe(F.lit(value)), F.lit(float(f))).otherwise(p)
-    return df.where(F.rand(seed) < p)
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    numbered = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *df.columns, "__copy"), F.lit(1 << 53)) / float(1 << 53)
+    return numbered.where(drawn < p).select(*df.columns)

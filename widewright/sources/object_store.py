@@ -8,17 +8,16 @@ role, web identity, environment of the executors) supplies the keys.
 
 from __future__ import annotations
 
-# Provider chain of the Hadoop S3A connector that reads ambient credentials.
-DEFAULT_S3A_PROVIDER = "com.amazonaws.auth.DefaultAWSCredentialsProviderChain"
 
-
-def object_store_settings(endpoint: str | None = None, provider: str = DEFAULT_S3A_PROVIDER,
+def object_store_settings(endpoint: str | None = None, provider: str | None = None,
                           path_style: bool = False) -> dict[str, str]:
-    """Spark settings for an S3-compatible store, to pass to ``SparkSession.builder.config``."""
-    conf = {
-        "spark.hadoop.fs.s3a.aws.credentials.provider": provider,
-        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
-    }
+    """Spark settings for an S3-compatible store, to pass to ``SparkSession.builder.config``.
+
+    Without ``provider`` the connector's own chain reads ambient credentials.
+    """
+    conf = {"spark.hadoop.fs.s3a.path.style.access": str(path_style).lower()}
+    if provider:
+        conf["spark.hadoop.fs.s3a.aws.credentials.provider"] = provider
     if endpoint:
         conf["spark.hadoop.fs.s3a.endpoint"] = endpoint
     return conf

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 # CSV options that keep every value on a write/read round trip.  Writing:
@@ -41,16 +42,28 @@ class OverwriteOfInputError(ValueError):
     """Raised when a write would replace a location that the job reads."""
 
 
-def _normalize(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return os.path.normpath(p)
-    if "://" in p:
-        return p
-    return os.path.normpath(os.path.abspath(p))
+def _qualified(df: DataFrame, path: str) -> str:
+    """The full location of ``path``, with the scheme and authority that its file system gives it."""
+    sc = df.sparkSession.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        location = location.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(location)
+    except Py4JJavaError:  # no connector for this scheme: the path can only be compared as written
+        pass
+    text = location.toString()
+    scheme, colon, rest = text.partition(":/")
+    return scheme + colon + os.path.normpath("/" + rest.lstrip("/")) if colon else os.path.normpath(text)
+
+
+def _read_roots(df: DataFrame) -> list[str]:
+    """The files or folders that the plan of ``df`` was told to read, not the files within them."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
 
 
 def _overlaps(a: str, b: str) -> bool:
@@ -60,12 +73,14 @@ def _overlaps(a: str, b: str) -> bool:
 def guard_overwrite(df: DataFrame, target: str, inputs: Iterable[str] = ()) -> None:
     """Fail when ``target`` contains, or lies inside, any input of ``df`` or of ``inputs``.
 
-    ``df.inputFiles()`` is empty for a cached plan, so callers pass the
-    locations they read as ``inputs`` as well.
+    Locations are compared once their file system has qualified them, so the
+    same folder is recognised with and without its scheme.  Callers pass
+    locations that the plan doesn't show, such as those behind a checkpoint, as
+    ``inputs``.
     """
-    t = _normalize(target)
-    for src in list(inputs) + list(df.inputFiles()):
-        if _overlaps(t, _normalize(src)):
+    t = _qualified(df, target)
+    for src in [*inputs, *_read_roots(df)]:
+        if _overlaps(t, _qualified(df, src)):
             raise OverwriteOfInputError(f"refusing to write {target}: the job reads {src}")
 
 
