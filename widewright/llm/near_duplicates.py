@@ -15,7 +15,8 @@ Steps that keep large groups cheap and whole:
   key with, and linked ones are joined into groups;
 * then all candidates that still lie in different groups are compared, however
   many share a key, so no link between two groups is missed; documents that
-  have too many shingles of their own to be similar to any other are left out.
+  have too many shingles of their own to be similar to any other are left out,
+  and so are pairs whose parity bits prove that their sets differ too much.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from widewright.session import fresh_location, table_path
 _ROWS = 3  # minhashes in a partial key
 _MISS = 1e-3  # chance that a pair at exactly the threshold shares no table key
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_PARITY_WORDS = 16  # 64-bit words of parity bits that a set is summed up in
 
 
 def partial_keys(percent: int) -> int:
@@ -69,6 +71,23 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.array([len(s) for s in sets], np.int64)
 
 
+def parity_bits(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """1,024 bits per set, each telling whether an odd number of the set's shingles fall on it.
+
+    A shingle that two sets share changes a bit of both, so the bits of two
+    sets differ in at most as many places as there are shingles in only one.
+    """
+    bits = 64 * _PARITY_WORDS
+    places = np.repeat(np.arange(len(sizes)) * bits, sizes) + (flat >> np.uint64(40)).astype(np.int64) % bits
+    places, counts = np.unique(places, return_counts=True)
+    odd = places[counts % 2 == 1]
+    out = np.zeros(len(sizes) * _PARITY_WORDS, np.uint64)
+    if len(odd):
+        cells, starts = np.unique(odd // 64, return_index=True)
+        out[cells] = np.bitwise_or.reduceat(np.uint64(1) << (odd % 64).astype(np.uint64), starts)
+    return out
+
+
 def signatures(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Per document: the size of its shingle set, a digest of the set, and both collections of partial keys."""
     n = partial_keys(percent)
@@ -100,14 +119,16 @@ def signatures(docs: DataFrame, key: str, text: str, words: int, percent: int) -
 
 
 def sets_of(ids: DataFrame, docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """The full shingle sets of the documents in ``ids`` as ``id, shingles``."""
+    """The full shingle sets of the documents in ``ids`` as ``id, shingles, parity``."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
 
     def run(batch: pa.Array) -> list[pa.Array]:
         flat, sizes = shingle_sets(batch, words)
-        return [lists(flat.view(np.int64), sizes, pa.int64())]
+        parity = lists(parity_bits(flat, sizes).view(np.int64), np.full(len(sizes), _PARITY_WORDS), pa.int64())
+        return [lists(flat.view(np.int64), sizes, pa.int64()), parity]
 
-    return map_texts(texts, run, [StructField("shingles", ArrayType(LongType()))], keep=["id"])
+    fields = [StructField(name, ArrayType(LongType())) for name in ("shingles", "parity")]
+    return map_texts(texts, run, fields, keep=["id"])
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,7 +141,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def linkable(sets: DataFrame, percent: int) -> DataFrame:
-    """Those sets that could be similar enough to another one: ``id, size`` and ``common``.
+    """Those sets that could be similar enough to another one: ``id, parity, size, common``.
 
     ``common`` counts the shingles that some other set holds too.  No
     intersection can be larger, so a set with too few can be linked with nothing.
@@ -133,7 +154,7 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
     size = F.size("shingles")
     common = size - F.coalesce("lone", F.lit(0))
     return (
-        sets.join(lone, "id", "left").select("id", size.alias("size"), common.alias("common"))
+        sets.join(lone, "id", "left").select("id", "parity", size.alias("size"), common.alias("common"))
         .where(100 * F.col("common") >= percent * F.col("size"))
     )
 
@@ -185,13 +206,15 @@ def near_duplicate_groups(
     left = written(open_ids.join(written(linkable(sets, percent), "linkable"), "id"), "candidates")
     right = left.select(
         "table_key", F.col("id").alias("b"), F.col("component").alias("other"),
-        F.col("size").alias("size_b"), F.col("common").alias("common_b"),
+        F.col("size").alias("size_b"), F.col("common").alias("common_b"), F.col("parity").alias("parity_b"),
     )
     most = F.least("common", "common_b")  # shared shingles at most
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY_WORDS))
     rest = (
         left.withColumnRenamed("id", "a").join(right, "table_key")
         .where("a < b AND component <> other")
         .where(100 * most >= percent * (F.col("size") + F.col("size_b") - most))
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b")))
         .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
     )
     more = written(confirmed(written(rest, "more_pairs"), sets, percent), "more_links")
