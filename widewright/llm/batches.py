@@ -34,14 +34,16 @@ def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: int = -1) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Split batches by text size; yields each piece with its texts, NULL as empty text."""
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], column: int = -1, most: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Split batches into pieces of about ``most`` bytes of text; yields each with its texts, NULL as empty text."""
     for batch in batches:
         texts = batch.column(batch.num_columns + column if column < 0 else column)
         if not len(texts):
             continue
         texts = pc.fill_null(texts, "")
-        for start, stop in slices(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), CHUNK_BYTES):
+        for start, stop in slices(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), most):
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
 
 

@@ -25,11 +25,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from widewright.llm.batches import lists, text_chunks
+from widewright.llm.batches import lists, slices, text_chunks
 from widewright.session import fresh_location, table_path
 
 BLOCK = 1024
-_KEPT_WORDS = 500_000
+_CHUNK_BYTES = 16 << 20  # text tokenized at once; the more, the fewer words are met again
+_SEGMENT_IDS = 1 << 20
+_JOINED_WORDS = 1000
+# Characters that keep their length in bytes when a text is normalised and lower-cased.
+_STEADY = "^[!-~À-ÿ]+$"
+# A full stop or comma that ends a word is a token of its own.
+_MARKED = r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,])(\s|$)"
 
 
 def pack(ids: np.ndarray, share: float = 0.9) -> bytes:
@@ -81,64 +87,50 @@ def unpack(payload: bytes) -> np.ndarray:
     return (out + heads[:, :1].astype(np.uint32)).ravel()[:n]
 
 
-def stands_alone(character: str) -> bool:
-    """Whether it is a Latin letter or digit, and one that stays a single letter, without a mark, in lower case."""
-    return character.isalnum() and character < "\u0250" and len(character.lower()) == 1
-
-
 class WordTokenizer:
-    """A tokenizer whose tokens never span white space, run once for each distinct word.
-
-    Recent words stay in memory, at most ``_KEPT_WORDS`` of them.
-    """
+    """A tokenizer whose tokens never span white space, run once for each distinct word of a batch of texts."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids, self.counts, self.first = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def add(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.slots |= zip(words, range(len(self.slots), len(self.slots) + len(words)), strict=True)
-        self.ids = np.concatenate([self.ids, ids])
-        self.counts = np.concatenate([self.counts, counts])
-        self.first = np.cumsum(self.counts) - self.counts
-
-    def of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words, one after the other, and the number of ids of each."""
-        each = self.counts[slots]
-        ends = np.cumsum(each)
-        return self.ids[np.repeat(self.first[slots] - ends + each, each) + np.arange(each.sum())], each
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenize new words; a full stop or comma after a letter or digit is a token of its own."""
-        bare = [w[:-1] if w[-1:] in (".", ",") and stands_alone(w[-2:-1]) else w for w in words]
-        if new := [w for w in dict.fromkeys([".", ",", *bare]) if w not in self.slots]:
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            self.add(new, np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        marked = [(w, b) for w, b in zip(words, bare, strict=True) if len(w) > len(b)]
-        pairs = np.array([(self.slots[b], self.slots[w[-1]]) for w, b in marked], np.int64).ravel()
-        ids, each = self.of(pairs)
-        self.add([w for w, _ in marked], ids, each.reshape(-1, 2).sum(1))
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        # Tokens are spelled with one character per byte, and a suffix where a word ends.
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+
+    def joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenize words as one text, which spares the tokenizer its record of places, and part them by length."""
+        text = " ".join(words.to_pylist())
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        token_ends, word_ends = np.cumsum(self.lengths[ids]), np.cumsum(pc.binary_length(words).to_numpy())
+        last = np.searchsorted(token_ends, word_ends)
+        parted = last[-1] < len(ids) and np.array_equal(token_ends[last], word_ends)
+        return (ids, np.diff(last, prepend=-1)) if parted else self.apart(words)
+
+    def apart(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenize words one by one."""
+        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of ids of each."""
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             texts = pc.ascii_lower(texts)  # the tokenizer does so anyway, except within special tokens
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _MARKED, r"\1 \2\3"))
         offsets = split.offsets.to_numpy()
         coded = split.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.slots) > _KEPT_WORDS:
-            self.forget()
-        if new := [w for w in words if w not in self.slots]:
-            self.learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        at = slots[coded.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros(0, np.int64)
-        flat, each = self.of(at)
-        return flat, np.diff(np.append(0, np.cumsum(each))[offsets - offsets[0]])
+        steady = pc.match_substring_regex(coded.dictionary, _STEADY).to_numpy(zero_copy_only=False)
+        order = np.argsort(~steady, kind="stable")
+        words, n = coded.dictionary.take(pa.array(order)), int(steady.sum())
+        parts = [(np.zeros(0, np.uint32), np.zeros(0, np.int64)), self.apart(words.slice(n))]
+        parts[1:1] = [self.joined(words.slice(i, min(_JOINED_WORDS, n - i))) for i in range(0, n, _JOINED_WORDS)]
+        ids, counts = map(np.concatenate, zip(*parts, strict=True))
+
+        place = np.argsort(order)[coded.indices.to_numpy(zero_copy_only=False)]
+        first, each = (np.cumsum(counts) - counts)[place], counts[place]
+        ends = np.cumsum(each)
+        flat = ids[np.repeat(first - ends + each, each) + np.arange(each.sum())]
+        return flat, np.diff(np.append(0, ends)[offsets - offsets[0]])
 
 
 def default_tokenizer() -> str:
@@ -172,16 +164,17 @@ def write_token_blocks(docs: DataFrame, path: str, *, tokenizer: str | None = No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = start = 0
-        for part, texts in text_chunks(batches, 1):
+        for part, texts in text_chunks(batches, 1, _CHUNK_BYTES):
             flat, counts = load(file).encode(texts)
             ids, counts = with_end(flat, counts, end_id), counts + 1
-            one = np.array([len(counts)])
-            yield pa.RecordBatch.from_arrays([
-                part.column(2).slice(0, 1), pa.array([segment]), pa.array([start]),
-                lists(part.column(0).to_numpy(zero_copy_only=False), one, pa.int64()), lists(counts, one, pa.int64()),
-                pa.array([pack(ids)], pa.binary()),
-            ], names=["range", "segment", "start", "keys", "counts", "payload"])
-            segment, start = segment + 1, start + len(ids)
+            ends, keys = np.cumsum(counts), part.column(0).to_numpy(zero_copy_only=False)
+            for a, b in slices(counts, _SEGMENT_IDS):
+                one, held = np.array([b - a]), ids[ends[a] - counts[a]:ends[b - 1]]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(2).slice(0, 1), pa.array([segment]), pa.array([start]),
+                    lists(keys[a:b], one, pa.int64()), lists(counts[a:b], one, pa.int64()), pa.array([pack(held)], pa.binary()),
+                ], names=["range", "segment", "start", "keys", "counts", "payload"])
+                segment, start = segment + 1, start + len(held)
 
     schema = "range int, segment long, start long, keys array<long>, counts array<long>, payload binary"
     dealt.mapInArrow(run, schema).write.parquet(path)
