@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widewright.functions.dates import date_text_problem, in_year, iso_date
-from widewright.functions.text import nfc, strip_ws
+from widewright.functions.text import code, nfc, strip_ws
 from widewright.operators.aggregates import count_above, sum_by
 from widewright.operators.columns import rename, upper, with_year
 from widewright.operators.filters import above
@@ -244,6 +244,28 @@ def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("order_id", "customer_id", "order_date", gap.cast("int").alias("gap_days"))
 
 
+def orders_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and first-time customers per customer country and month.
+
+    Orders without a readable date don't count.  Orders are reduced to one row
+    per customer and month before the country is joined, so a customer with very
+    many orders is a few rows; NULL is the country of unknown customers.
+    """
+    orders = _orders(spark, tables_dir).dropDuplicates(["order_id"]).withColumn("day", iso_date("order_date"))
+    monthly = (
+        orders.where(F.col("day").isNotNull())
+        .groupBy("customer_id", F.trunc("day", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    countries = load_table(spark, tables_dir, "shop_customers").select("customer_id", code("customer_country").alias("country"))
+    known = F.col("customer_id").isNotNull()
+    return monthly.join(countries, "customer_id", "left").groupBy("country", "month").agg(
+        F.sum("n").alias("n_orders"),
+        F.count("customer_id").alias("n_customers"),
+        F.count_if(known & (F.col("month") == F.col("first_month"))).alias("n_new_customers"),
+    )
+
+
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose id no order carries."""
     customers = load_table(spark, tables_dir, "shop_customers")
@@ -330,3 +352,13 @@ SELECT * FROM shop_customers c
 WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id)
 """
 CITY_TOTALS_SQL = "SELECT city, sum(amount)::BIGINT AS total_amount FROM receipts GROUP BY city"
+
+ORDERS_BY_COUNTRY_MONTH_SQL = f"""
+WITH o AS (SELECT * FROM (SELECT DISTINCT order_id, customer_id, {_ISO_DATE} AS day FROM shop_orders) WHERE day IS NOT NULL),
+f AS (SELECT customer_id, date_trunc('month', min(day)) AS first_month FROM o GROUP BY customer_id)
+SELECT upper(trim(customer_country)) AS country, date_trunc('month', day)::DATE AS month, count(*) AS n_orders,
+       count(DISTINCT o.customer_id) AS n_customers,
+       count(DISTINCT o.customer_id) FILTER (WHERE date_trunc('month', day) = first_month) AS n_new_customers
+FROM o LEFT JOIN f ON f.customer_id = o.customer_id LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+GROUP BY 1, 2
+"""
