@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "master_agreements", "activity_types", "agreement_roles", "agreement_amounts", "third_parties",
-    "receipts", "shop_customers", "shop_orders", "risk_reason_lines",
+    "receipts", "shop_customers", "shop_orders", "risk_reason_lines", "new_agreement_roles", "new_agreement_amounts",
 ]
 
 
@@ -65,6 +65,8 @@ def norm(v):
         return int(v) if v == v.to_integral_value() else round(float(v), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return norm(list(v.values()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "tolist"):
