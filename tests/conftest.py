@@ -13,6 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from widewright.sources.tables import SCHEMAS
+
 TABLES = [
     "master_agreements", "activity_types", "agreement_roles", "agreement_amounts", "third_parties",
     "receipts", "shop_customers", "shop_orders", "risk_reason_lines", "new_agreement_roles", "new_agreement_amounts",
@@ -56,6 +58,29 @@ def scratch():
     return tempfile.mkdtemp(prefix="widewright-test-")
 
 
+@pytest.fixture
+def agreement_tables(spark):
+    """Small agreement extracts: a fan-out, an unmatched label, a NULL key, a cross-application amount."""
+    master = [
+        ("LOAN", dt.date.fromisoformat("2015-06-01"), 10, "First", "OPEN", "AG1", 1, 12),
+        ("LEASE", dt.date.fromisoformat("2016-07-02"), 20, "Second", "DONE", "AG2", 1, 24),
+        ("LOAN", None, 30, "Third", "OPEN", None, 1, 36),
+    ]
+    act = [("LOAN", "Crédit", 1), ("LEASE", "Leasing", 2)]
+    roles = [
+        (1, "AG1", "P1", "CLIENT", dt.date.fromisoformat("2015-06-01"), None, dt.date.fromisoformat("2020-01-31")),
+        (1, "AG1", "P2", "AGENT", dt.date.fromisoformat("2015-07-01"), dt.date.fromisoformat("2018-01-01"), dt.date.fromisoformat("2020-01-31")),
+        (1, None, "P1", "CLIENT", dt.date.fromisoformat("2017-01-01"), None, dt.date.fromisoformat("2020-01-31")),
+    ]
+    amounts = [("CAP", 1000, 500, "AG1", 1), ("FEE", None, None, "AG1", 1), ("CAP", 3000000000, 70, "AG2", 2)]
+    parties = [("P1", "Party one", 1), ("P2", "Party two", 2)]
+    data = {
+        "master_agreements": master, "activity_types": act, "agreement_roles": roles,
+        "agreement_amounts": amounts, "third_parties": parties,
+    }
+    return {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in data.items()}
+
+
 def norm(v):
     if v is None:
         return None
