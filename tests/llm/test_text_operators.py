@@ -177,6 +177,21 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     }
 
 
+# Notices as files word them; the names around them are made up.
+@pytest.mark.parametrize("licence, text", [
+    ("MIT", "Tools of the Example group, written in Berlin. Released under the MIT License. Enjoy"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Pictures by J. Doe, licensed under CC BY 4.0"),
+    ("GPL-3.0", "this tool is distributed under the GPLv3"),
+    ("LGPL-2.1", "/* SPDX-License-Identifier: LGPL-2.1 */ int x;"),
+    (None, "Licensed under the Example License, version 7."),
+    (None, "You need permission to enter. The MIT was founded in 1861."),
+])
+def test_short_licence_notices(spark, licence, text):
+    files = spark.createDataFrame([("a.txt", text), ("b.txt", "other words")], "path string, text string")
+    assert {r.path: r.licence for r in file_licences(files).collect()} == {"a.txt": licence, "b.txt": None}
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 1023, 1024, 1025, 5000):

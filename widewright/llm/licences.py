@@ -1,79 +1,166 @@
 """Find the licence of every file from its own notices or its nearest licensed folder, with Spark SQL functions only.
 
-Sentences of a file are compared with licence notices by the cosine of their
-TF-IDF vectors; document frequencies come from all files.  A file without a
-notice of its own takes the licence of the nearest folder above it that has a
-licence file (LICENSE, COPYING, NOTICE and the like).
+Around every word that licence notices turn on (license, permission and the
+like) a file is compared with known notices by the cosine of TF-IDF vectors.
+Only as many words as the notice has are compared, laid so that this word falls
+on the notice's own: line breaks, comment marks and the text around a notice
+make no difference.  The words that name a licence and its version must be
+there.  Document frequencies come from all files.  A file without a notice of
+its own takes the licence of the nearest folder above it that has a licence
+file (LICENSE, COPYING, NOTICE and the like).
 """
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licence identifiers and sentences by which files declare them.
-NOTICES = (
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("MIT", "This work is licensed under the MIT License"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License"),
-    ("Apache-2.0", "This work is licensed under the Apache License, version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+# Names by which notices call a licence, after "licensed under" and the like.
+_NAMES = (
+    ("MIT", "the MIT License"),
+    ("ISC", "the ISC License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "the Eclipse Public License, version 2.0"),
+    ("GPL-2.0", "the GNU General Public License, version 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3"),
+    ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
+    *((f"{name}-{version}.0", f"the {name} version {version}") for name, version in (
+        ("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3),
+    )),
+    ("LGPL-2.1", "the LGPL version 2.1"),
+    ("CC0-1.0", "CC0 1.0"),
+    *((f"CC-BY{short}-{version}", name) for short, long in (
+        ("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"),
+        ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives"),
+    ) for version in ("3.0", "4.0") for name in (
+        f"CC BY{short} {version}", f"a Creative Commons Attribution{long} {version} International License",
+    )),
+)
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version"
 )
-# Every notice above holds one of these stems; sentences without any can't be close to one.
-_STEMS = r"(?i)licen[cs]|permission|redistribut"
+# Standard headers and titles, each with the words that tell it from others.
+_HEADERS = (
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "hereby charge obtaining"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "purpose fee hereby"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License", "apache 2"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", "apache 2 2004"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", "source binary permitted"),
+    ("BSD-3-Clause", "contributors may be used to endorse or promote products derived from this software without specific prior written permission", "endorse promote"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", "mozilla 2 definitions"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991", "general public 2 1991"),
+    ("GPL-3.0", _GNU.format("program", "General Public", "3"), "general public 3"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007", "general public 3 june 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999", "lesser public 2 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007", "lesser public 3 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "affero public 3 2007"),
+)
+# Words of names that don't tell licences apart.
+_COMMON = {"the", "a", "license", "gnu", "version", "international", "0"}
+# Every notice holds one of these words.
+_ANCHORS = ("license", "licensed", "permission", "redistribution", "redistribute", "released", "distributed")
+_STEMS = r"(?i)licen[cs]e|permission|redistribut|released|distributed"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|copyright)[^/]*$"
+_PARTS = r"[^\p{L}\p{N}]+|v(?=[0-9])"  # "v2.0" and "GPLv3" hold the numbers 2 and 3
+
+
+class Notice(NamedTuple):
+    """A notice's words, and those among them that a text must hold."""
+
+    licence: str
+    words: list[str]
+    needed: list[str]
+
+
+def _notices() -> list[Notice]:
+    def words(text: str) -> list[str]:
+        return [w for w in re.split(r"[\W_]+|v(?=[0-9])", text.lower()) if w]
+
+    found = [Notice(licence, words(text), needed.split()) for licence, text, needed in _HEADERS]
+    for licence, name in _NAMES:
+        needed = [w for w in words(name) if w not in _COMMON]
+        found += [Notice(licence, [verb, "under", *words(name)], ["under", *needed]) for verb in ("licensed", "released", "distributed")]
+    for licence in sorted({n.licence for n in found}):
+        found.append(Notice(licence, ["spdx", "license", "identifier", *words(licence)], ["spdx", *words(licence)]))
+    return found
+
+
+NOTICES = _notices()
+_REACH = max(len(n.words) for n in NOTICES)
 
 
 def _terms(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _PARTS), "")
 
 
-def _sentences(files: DataFrame) -> DataFrame:
-    """Sentences that may be notices, each with its distinct terms and their counts."""
-    parts = F.split(F.coalesce("text", F.lit("")), r"(?<=[.;:!?])\s+(?=\p{Lu})|\n\s*\n|\n(?=\p{Lu})")
-    return files.select("path", F.explode(F.array_distinct(F.filter(parts, lambda s: s.rlike(_STEMS)))).alias("sentence"))
+def _surroundings(files: DataFrame) -> DataFrame:
+    """The words around each anchor, which stands in the middle: ``path, around``."""
+    edge = F.array_repeat(F.lit(""), _REACH)
+    found = files.where(F.col("text").rlike(_STEMS)).select("path", F.concat(edge, _terms(F.col("text")), edge).alias("terms"))
+    places = F.filter(F.transform("terms", lambda t, i: F.when(t.isin(*_ANCHORS), i)), lambda i: i.isNotNull())
+    around = F.transform(places, lambda i: F.slice("terms", i + 1 - _REACH, F.lit(2 * _REACH + 1)))
+    return found.select("path", F.explode(F.array_distinct(around)).alias("around"))
 
 
 def declared(files: DataFrame, at_least: float = 0.6) -> DataFrame:
-    """The closest licence of each file with a notice: ``path, licence, score``."""
+    """The closest licence of each file with a notice: ``path, licence, score``; of equally close ones the longest notice's."""
     spark = files.sparkSession
-    notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, sentence string")
-    terms = notices.select(F.explode(_terms(F.col("sentence"))).alias("term")).distinct()
+    notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, words array<string>, needed array<string>")
+    terms = notices.select(F.explode("words").alias("term")).distinct()
     # How many files hold each notice term; the result has one row per term.
     found = files.select(F.explode(F.array_distinct(_terms(F.coalesce("text", F.lit(""))))).alias("term"))
     frequency = found.join(F.broadcast(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     total = files.count()
 
     def weighted(df: DataFrame, *keys: str) -> DataFrame:
-        """TF-IDF weights; a term outside all notices counts as one that no file holds."""
+        """TF-IDF weights; a term outside all notices weighs as little as one that every file holds."""
         return (
-            df.select(*keys, F.explode(_terms(F.col("sentence"))).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
-            .join(F.broadcast(frequency), "term", "left")
-            .select(*keys, "term", (F.col("tf") * (1 + F.log((1 + total) / (1 + F.coalesce("df", F.lit(0)))))).alias("w"))
+            df.select(*keys, F.explode("words").alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
+            .join(F.broadcast(terms.withColumn("known", F.lit(True))), "term", "left").join(F.broadcast(frequency), "term", "left")
+            .select(*keys, "term", (F.col("tf") * (1 + F.when(
+                F.col("known"), F.log((1 + total) / (1 + F.coalesce("df", F.lit(0))))
+            ).otherwise(0))).alias("w"))
         )
 
-    model = weighted(notices, "notice", "licence")
+    model = weighted(notices, "notice")
     norms = model.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("notice_norm"))
-    model = model.join(norms, "notice").withColumnRenamed("w", "notice_w")
-    # Equal sentences are compared once, however many files hold them.
-    sentences = _sentences(files)
-    weights = weighted(sentences.select("sentence").distinct().withColumn("key", F.xxhash64("sentence")), "key", "sentence")
-    norm = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    model = model.withColumnRenamed("w", "notice_w")
+    # Each notice laid on the text by each of its anchors.
+    laid = spark.createDataFrame(
+        [(i, w, at, len(n.words), n.needed) for i, n in enumerate(NOTICES) for at, w in enumerate(n.words) if w in _ANCHORS],
+        "notice int, anchor string, at int, size int, needed array<string>",
+    )
+    around = _surroundings(files)
+    window = F.slice("around", F.lit(_REACH + 1) - F.col("at"), F.col("size"))
+    # Equal windows are compared once, however many files hold them.
+    windows = (
+        around.withColumn("anchor", F.col("around")[_REACH]).join(F.broadcast(laid), "anchor")
+        .select("path", "notice", "needed", F.array_remove(window, "").alias("words"))
+        .where(F.size(F.array_except("needed", "words")) == 0)
+        .select("path", "notice", "words", F.xxhash64("words").alias("key"))
+    )
+    weights = weighted(windows.select("key", "notice", "words").distinct(), "key", "notice")
     scores = (
-        weights.join(F.broadcast(model), "term").groupBy("key", "notice", "licence", "notice_norm")
-        .agg(F.sum(F.col("w") * F.col("notice_w")).alias("product")).join(norm, "key")
-        .withColumn("score", F.least(F.lit(1.0), F.col("product") / F.col("norm") / F.col("notice_norm")))
+        weights.join(F.broadcast(model), ["notice", "term"], "left").groupBy("key", "notice")
+        .agg(F.sum(F.col("w") * F.col("notice_w")).alias("product"), F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+        .join(F.broadcast(norms), "notice")
+        .withColumn("score", F.least(F.lit(1.0), F.round(F.col("product") / F.col("norm") / F.col("notice_norm"), 9)))
         .where(F.col("score") >= at_least)
+        .join(F.broadcast(notices.select("notice", "licence", F.size("words").alias("size"))), "notice")
     )
-    best = scores.groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best"))
     return (
-        sentences.select("path", F.xxhash64("sentence").alias("key")).join(best, "key")
-        .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.score")
+        windows.select("path", "key", "notice").join(scores, ["key", "notice"])
+        .groupBy("path").agg(F.max(F.struct("score", "size", "licence")).alias("best")).select("path", "best.licence", "best.score")
     )
 
 
