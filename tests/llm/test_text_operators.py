@@ -192,6 +192,28 @@ def test_short_licence_notices(spark, licence, text):
     assert {r.path: r.licence for r in file_licences(files).collect()} == {"a.txt": licence, "b.txt": None}
 
 
+def test_standard_headers_in_comments(spark):
+    gnu = """{} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {}General Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version."""
+    headers = {
+        "Apache-2.0": """Copyright 2020 Example
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+        "GPL-2.0": gnu.format("This program", "", "2"), "GPL-3.0": gnu.format("Example", "", "3"),
+        "LGPL-2.1": gnu.format("This library", "Lesser ", "2.1"), "LGPL-3.0": gnu.format("This library", "Lesser ", "3"),
+        "AGPL-3.0": gnu.format("This program", "Affero ", "3"),
+    }
+    files = [
+        (f"{mark.strip()[0]}-{name}", "\n".join(mark + line for line in text.split("\n")) + "\nimport os\nx = os.getcwd()\n" * 50)
+        for name, text in headers.items() for mark in ("# ", " * ")
+    ]
+    got = {r.path: (r.licence, r.score > 0.9) for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: (path[2:], True) for path, _ in files}
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 1023, 1024, 1025, 5000):

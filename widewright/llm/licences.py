@@ -58,11 +58,15 @@ _HEADERS = (
     ("BSD-3-Clause", "contributors may be used to endorse or promote products derived from this software without specific prior written permission", "endorse promote"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", "mozilla 2 definitions"),
+    ("GPL-2.0", _GNU.format("program", "General Public", "2"), "general public 2"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991", "general public 2 1991"),
     ("GPL-3.0", _GNU.format("program", "General Public", "3"), "general public 3"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007", "general public 3 june 2007"),
+    ("LGPL-2.1", _GNU.format("library", "Lesser General Public", "2.1"), "lesser public 2 1"),
     ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999", "lesser public 2 1999"),
+    ("LGPL-3.0", _GNU.format("library", "Lesser General Public", "3"), "lesser public 3"),
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007", "lesser public 3 2007"),
+    ("AGPL-3.0", _GNU.format("program", "Affero General Public", "3"), "affero public 3"),
     ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "affero public 3 2007"),
 )
 # Words of names that don't tell licences apart.
