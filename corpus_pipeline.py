@@ -18,10 +18,18 @@ from widewright.llm.pieces import encode_pieces
 from widewright.session import fresh_location, table_path
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str, min_share: float = 0.35) -> DataFrame:
-    """Drop texts without words, and those in which no language has ``min_share`` of the words."""
-    found = identify(docs, train(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_share)).select(*docs.columns)
+def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str, min_known: float = 0.3) -> DataFrame:
+    """Drop texts without letters, and those in none of the table's languages, however many a text mixes.
+
+    A text is in none of them when the labelled texts teach less than
+    ``min_known`` of its letter features.  Without labels every text with
+    letters is kept.
+    """
+    field = train(docs)
+    if field is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, field, known="__known")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("__known") >= min_known)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

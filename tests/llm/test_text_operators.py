@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_identified
 from widewright.llm import inner_products, languages, near_duplicates, personal_data, pieces, suffix_tree, token_blocks
 from widewright.llm.decontamination import passage_hits, remove_passages
 from widewright.llm.licences import file_licences
@@ -115,6 +116,16 @@ def test_language_of_unseen_and_mixed_texts(spark, sf01):
     assert languages.train(docs.limit(0)) is None
 
 
+def test_texts_of_several_languages_are_kept(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    one = {r.lang: r.text.split()[:60] for r in docs.where("length(text) > 600").collect()}
+    mixed = " ".join(w for start in range(0, 60, 15) for words in one.values() for w in words[start:start + 15])
+    odd = [(-1, mixed), (-2, "Мы живём в большом городе и каждый день ходим на работу"), (-3, "12 !?"), (-4, None)]
+    odd = spark.createDataFrame([(*r, None) for r in odd], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_identified(spark, docs.unionByName(odd), sf01).where("doc_id < 0").collect()} == {-1}
+    assert {r.doc_id for r in keep_identified(spark, odd, sf01).collect()} == {-1, -2}
+
+
 def test_word_baseline_is_exact_and_tree_helps(spark, sf01):
     rows = {r.doc_id: r for r in suffix_tree.held_out_score_report(spark, sf01).collect()}
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()

@@ -207,6 +207,19 @@ def predict(field: Field | None, texts: pa.Array) -> tuple[list[str], np.ndarray
     return names, best
 
 
+def known_share(field: Field, texts: pa.Array) -> np.ndarray:
+    """How many of each text's letter features the field has learned, from about 0 for a foreign script to 1.
+
+    Features share buckets; the share that unknown ones hit by chance is taken off.
+    """
+    words = words_of(texts)
+    f, learned = features_of(words.distinct), field.weights.any(1)
+    by_word = np.bincount(f.word, learned[f.bucket], len(f.key)) / np.maximum(np.bincount(f.word, minlength=len(f.key)), 1)
+    n = np.bincount(words.row, minlength=len(texts))
+    share, chance = np.bincount(words.row, by_word[words.index], len(texts)) / np.maximum(n, 1), learned.mean()
+    return np.clip((share - chance) / max(1 - chance, 1e-9), 0, 1)
+
+
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", per_language: int = 200) -> Field | None:
     """Fit a field on up to ``per_language`` whole texts of each label, chosen by a hash of their key.
 
@@ -224,19 +237,26 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     return fit(pa.array(rows[text], pa.string()), rows[label].tolist()) if len(rows) else None
 
 
-def identify(docs: DataFrame, field: Field | None, text: str = "text", keep=None) -> DataFrame:
+def identify(docs: DataFrame, field: Field | None, text: str = "text", keep=None, known: str | None = None) -> DataFrame:
     """Append ``lang_pred`` and ``score``, the share of the text's words in that language.
 
     NULL texts and texts without letters are ``und`` with score 0.  Columns
-    already so named are replaced.
+    already so named are replaced.  ``known`` names a further column for the
+    share of the text's letter features that the field has learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def run(texts: pa.Array) -> list[pa.Array]:
         names, scores = predict(shared.value, texts)
-        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-
-    return map_texts(docs, run, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], text=text, keep=keep)
+        found = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+        if known:
+            found.append(pa.array(known_share(shared.value, texts) if shared.value else np.zeros(len(texts))))
+        return found
+
+    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    if known:
+        fields.append(StructField(known, DoubleType()))
+    return map_texts(docs, run, fields, text=text, keep=keep)
 
 
 def held_out_language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
