@@ -269,6 +269,13 @@ def test_near_duplicate_groups_equal_brute_force(spark, sf01):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_with_repeated_and_missing_keys(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "something else"), (3, "something else"), (None, text), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, text), (3, "something else"), (None, text), (None, None)])
+
+
 def test_inner_products_equal_brute_force(spark):
     rows = [(i, [((i * j * 7) % 13 - 6) / 7.0 * (1 + i % 3) for j in range(5)]) for i in range(60)]
     rows += [(60, None), (61, []), (62, [1.0, None, 1.0, 1.0, 1.0]), (63, [math.nan] * 5), (80, [math.inf] * 5), (100, [1.0, 2.0]), (101, [3.0, -1.0]), (120, [0.0] * 5), (140, [-0.01] * 5)]

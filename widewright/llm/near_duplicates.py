@@ -245,7 +245,22 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest key."""
-    groups = near_duplicate_groups(docs, key=key, text=text, words=words, percent=percent)
+    """Keep one document of each near-duplicate group, that with the smallest key.
+
+    Of rows with the same key one is kept.  Rows without a key are all kept and
+    compared with none.
+    """
+    keyed = _one_per_key(docs.where(F.col(key).isNotNull()), key)
+    groups = near_duplicate_groups(keyed, key=key, text=text, words=words, percent=percent)
     kept = groups.where("id = component_id").select(F.col("id").alias(key))
-    return docs.join(kept, key, "left_semi").select(*docs.columns)
+    return keyed.join(kept, key, "left_semi").select(*docs.columns).unionByName(docs.where(F.col(key).isNull()))
+
+
+def _one_per_key(docs: DataFrame, key: str) -> DataFrame:
+    """Of rows with the same key, the one with the smallest hash."""
+    repeated = docs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    if repeated.isEmpty():
+        return docs
+    chosen = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    one = docs.join(repeated, key, "left_semi").groupBy(key).agg(chosen).select("row.*")
+    return docs.join(repeated, key, "left_anti").select(*docs.columns).unionByName(one)
