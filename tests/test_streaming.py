@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.conftest import bag
+from widewright.operators.aggregates import count_above
 from widewright.plans import risk, roles, shop
 from widewright.sources.tables import SCHEMAS
 from widewright.streaming import jobs
@@ -68,7 +71,7 @@ def test_repeat_customer_and_city_streams(spark, odd, scratch):
     stream_in_two_runs(spark, odd, "shop_orders", scratch,
                        lambda s: jobs.stream_group_totals(s, ["customer_id"], [F.count(F.lit(1)).alias("total_orders")], root, ck))
     got = jobs.latest_group_totals(spark, root, ["customer_id"]).where("total_orders > 1")
-    want = shop.repeat_customers(shop._orders(spark, odd), 1)
+    want = count_above(shop._orders(spark, odd), ["customer_id"], "total_orders", 1)
     assert bag(got.collect()) == bag(want.collect())
 
 
@@ -79,17 +82,14 @@ def flag_day_batch(spark, tables_dir):
     return flags.groupBy("flag_day", "reason_code").agg(F.countDistinct("txn_ref").alias("n_flags"))
 
 
-def test_flag_day_stream_in_batches(spark, sf01, scratch):
-    # The regular tables keep the feed's promise: no flag arrives more than 45 days late.
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_flag_day_stream_counts_late_flags(spark, request, folder, scratch):
+    # The odd copy is stored out of order: rows arrive up to a year after newer ones, and in two runs.
+    tables_dir = request.getfixturevalue(folder)
     root, ck = os.path.join(scratch, "triples"), os.path.join(scratch, "ck")
-    stream_in_two_runs(spark, sf01, "risk_reason_lines", scratch, lambda s: jobs.stream_flag_triples(s, root, ck))
-    assert bag(jobs.flag_day_counts(spark, root).collect()) == bag(flag_day_batch(spark, sf01).collect())
-
-
-def test_flag_day_stream_single_batch_of_shuffled_rows(spark, odd):
-    # The odd copy is stored out of order; delivered as one batch nothing is late.
-    got = jobs.risk_flags_by_flag_day_stream(spark, odd)
-    assert bag(got.collect()) == bag(flag_day_batch(spark, odd).collect())
+    stream_in_two_runs(spark, tables_dir, "risk_reason_lines", scratch, lambda s: jobs.stream_flag_triples(s, root, ck))
+    assert bag(jobs.flag_day_counts(spark, root).collect()) == bag(flag_day_batch(spark, tables_dir).collect())
+    assert bag(jobs.risk_flags_by_flag_day_stream(spark, tables_dir).collect()) == bag(flag_day_batch(spark, tables_dir).collect())
 
 
 def test_idempotent_receipts_load(spark, odd, scratch):
@@ -123,3 +123,36 @@ def test_compacted_group_totals(spark, odd, scratch):
     compacted = jobs.compact_group_totals(spark, root, ["city"], os.path.join(scratch, "compacted"))
     want = shop.receipts_total_by_city(spark, odd).withColumnRenamed("total_amount_per_country", "total_amount")
     assert bag(compacted.collect()) == bag(want.collect())
+
+
+def flagged_often(spark, tables_dir, k=3, days=30):
+    """Agreements with ``k`` transactions within ``days``, by comparing all flags of an agreement in plain Python."""
+    found, flags = {}, {}
+    for r in risk.parse_flags(risk._lines(spark, tables_dir)).select("agreement_ref", "txn_ref", "flagged_at").collect():
+        if r.agreement_ref:
+            flags.setdefault(r.agreement_ref, set()).add((r.flagged_at, r.txn_ref))
+    for ref, rows in flags.items():
+        for start, _ in rows:
+            near = {txn for time, txn in rows if dt.timedelta(0) <= time - start <= dt.timedelta(days=days)}
+            if len(near) >= k:
+                found.setdefault(ref, set()).add(frozenset(near))
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_repeat_flags_are_reported_once_over_batches_and_a_restart(spark, request, folder, scratch):
+    tables_dir = request.getfixturevalue(folder)
+    root, ck = os.path.join(scratch, "alerts"), os.path.join(scratch, "ck")
+    stream_in_two_runs(spark, tables_dir, "risk_reason_lines", scratch, lambda s: jobs.stream_repeat_flag_alerts(s, root, ck))
+    want = flagged_often(spark, tables_dir)
+    assert want
+    for alerts in (spark.read.parquet(root).collect(), jobs.repeat_flag_alerts_stream(spark, tables_dir).collect()):
+        assert sorted(r.agreement_ref for r in alerts) == sorted(want)
+        assert all(len(set(r.txn_refs)) == 3 and any(set(r.txn_refs) <= near for near in want[r.agreement_ref]) for r in alerts)
+
+
+def test_close_flags():
+    assert jobs.close_flags([0, 10, 20], ["a", "b", "c"], 3, 20) == ["a", "b", "c"]
+    assert jobs.close_flags([0, 10, 21], ["a", "b", "c"], 3, 20) is None
+    assert jobs.close_flags([0, 1, 2, 3], ["a", "a", "b", "a"], 3, 20) is None
+    assert jobs.close_flags([30, 0, 5, 12, 25], ["a", "a", "b", "b", "c"], 3, 20) == ["a", "b", "c"]

@@ -20,12 +20,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 NOT_NULL = "not_null"
 BETWEEN = "between"
+COUNTS = ("element_count", "missing_count", "unexpected_count")
 
 
 @dataclass(frozen=True)
@@ -92,23 +93,69 @@ def violations(df: DataFrame, rule: Rule) -> DataFrame:
     return df.where(unexpected(df, rule))
 
 
-def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One report row per rule, from a single aggregate over ``df``."""
+def rule_counts(df: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+    """Aggregates over ``df``: ``__n`` (rows) and, for rule ``i``, ``__m{i}`` (missing) and ``__u{i}`` (unexpected)."""
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, rule in enumerate(rules):
         aggs.append(F.count_if(missing(df, rule)).alias(f"__m{i}"))
         aggs.append(F.count_if(unexpected(df, rule)).alias(f"__u{i}"))
-    return report_from_totals(df.agg(*aggs), rules)
+    return aggs
 
 
-def report_from_totals(totals: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Report rows from a one-row table of counts.
+def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One report row per rule, from a single aggregate over ``df``."""
+    return report_from_totals(df.agg(*rule_counts(df, rules)), rules)
+
+
+def _count_names(rules: Sequence[Rule]) -> list[str]:
+    return ["__n", *[f"__{kind}{i}" for i in range(len(rules)) for kind in "mu"]]
+
+
+def observe_counts(counted: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Observation]:
+    """Add up the :func:`rule_counts` of grouped rows while a job writes them.
+
+    ``counted`` has the counts of each group as columns.  Write the returned
+    DataFrame, then pass the observation to :func:`observed_report`: the rows are
+    written and checked in one pass.  The sums are taken in the tasks that write
+    the result, and Spark counts such a task once even when it ran twice.
+    """
+    observation = Observation()
+    sums = [F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in _count_names(rules)]
+    return counted.observe(observation, *sums), observation
+
+
+def observed_report(spark: SparkSession, observation: Observation, rules: Sequence[Rule]) -> DataFrame:
+    """Report rows of the checks that a finished write has counted."""
+    names = _count_names(rules)
+    found = observation.get
+    totals = spark.createDataFrame([tuple(found.get(n, 0) for n in names)], ", ".join(f"{n} long" for n in names))
+    return report_from_totals(totals, rules)
+
 
-    ``totals`` holds ``__n`` (rows) and, for rule ``i``, ``__m{i}`` (missing)
-    and ``__u{i}`` (unexpected); jobs that can count without materializing
-    the rows they check (for example over a join's fan-out) build it
-    themselves.
+def group_counts(df: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
+    """Counts of every rule for each group of rows: ``by, rule, column_name, element_count, missing_count, unexpected_count, tolerance``.
+
+    Counts of different rows add up, so they can be stored and merged later.
     """
+    return _rows_per_rule(df.groupBy(*by).agg(*rule_counts(df, rules)), rules, by)
+
+
+def report_by_group(counts: DataFrame, by: str) -> DataFrame:
+    """Outcome of every rule per group, and its counts over this and all earlier groups, from stored :func:`group_counts`.
+
+    ``by`` orders the groups, such as snapshots by date.
+    """
+    summed = counts.groupBy(by, "rule", "column_name").agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.max("tolerance").alias("tolerance")
+    )
+    so_far = Window.partitionBy("rule", "column_name").orderBy(by)
+    passes = F.col("unexpected_count") <= F.col("tolerance") * (F.col("element_count") - F.col("missing_count"))
+    return summed.select(
+        by, "rule", "column_name", *COUNTS, passes.alias("success"), *[F.sum(c).over(so_far).alias(f"total_{c}") for c in COUNTS]
+    )
+
+
+def _rows_per_rule(totals: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     rows = F.array(*[
         F.struct(
             F.lit(rule.rule_name).alias("rule"),
@@ -120,8 +167,17 @@ def report_from_totals(totals: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
         for i, rule in enumerate(rules)
     ])
+    return totals.select(*by, F.inline(rows))
+
+
+def report_from_totals(totals: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Report rows from a one-row table of :func:`rule_counts`.
+
+    Jobs that can count without materializing the rows they check (for example
+    over a join's fan-out) build that row themselves.
+    """
     evaluated = F.col("element_count") - F.col("missing_count")
-    return totals.select(F.inline(rows)).select(
+    return _rows_per_rule(totals, rules).select(
         "rule",
         "column_name",
         "element_count",

@@ -114,6 +114,12 @@ def current_roles(roles: DataFrame) -> DataFrame:
     return out.select(*[c for c in roles.columns if c in ROLE_KEY + _ROLE_DATES])
 
 
+def roles_per_snapshot(roles: DataFrame) -> DataFrame:
+    """One row per role key and snapshot date: an open end first, then the latest end, then the latest start."""
+    rows = roles.select(*ROLE_KEY, *_ROLE_DATES).where(keys_present(ROLE_KEY))
+    return newest_by_dates(rows, ROLE_KEY + ["eventdate"], _role_parts(False))
+
+
 def roles_history(roles: DataFrame) -> DataFrame:
     """One row per version of a role: a new version starts where (start, end) changes.
 
@@ -123,8 +129,7 @@ def roles_history(roles: DataFrame) -> DataFrame:
     has at most one row per snapshot, so each window partition is bounded by
     the number of snapshot dates, not by the data size.
     """
-    rows = roles.select(*ROLE_KEY, *_ROLE_DATES).where(keys_present(ROLE_KEY))
-    per_snapshot = newest_by_dates(rows, ROLE_KEY + ["eventdate"], _role_parts(False))
+    per_snapshot = roles_per_snapshot(roles)
     by_time = Window.partitionBy(*ROLE_KEY).orderBy("eventdate")
     start, end = F.col("d_str_actr_agrem"), F.col("d_end_actr_agrem")
     changed = (

@@ -11,6 +11,7 @@ from widewright.functions.dates import in_year
 from widewright.functions.text import code, strip_ws
 from widewright.operators.aggregates import first_n
 from widewright.operators.joins import left_join
+from widewright.operators.layout import skippable_files
 from widewright.operators.quality import between, failed_rules, not_null, rule_failures, validate
 from widewright.operators.reshape import bernoulli_sample, count_pivot, running_total
 from widewright.session import fresh_location, table_path
@@ -214,6 +215,19 @@ def stratified_agreement_sample(
     return bernoulli_sample(_master(spark, tables_dir), fraction, seed)
 
 
+def agreements_skipping_layout(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write agreements to 64 files that a filter on approval date or business centre alone can mostly skip.
+
+    One row per file with its rows and the ranges of both columns, read back from the files.
+    """
+    output = output or fresh_location(spark, "agreements_skipping_layout")
+    write_parquet(skippable_files(_master(spark, tables_dir), "d_crdt_committee_aprv", "cenmes"), output, "overwrite",
+                  inputs=[table_path(tables_dir, "master_agreements")])
+    stored = spark.read.schema(MASTER_AGREEMENTS).parquet(output)
+    ranges = [f(c).alias(f"{f.__name__}_{c}") for c in ("d_crdt_committee_aprv", "cenmes") for f in (F.min, F.max)]
+    return stored.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("n_rows"), *ranges)
+
+
 def object_store_round_trip(spark: SparkSession, tables_dir: str, uri: str | None = None) -> DataFrame:
     """Write agreements as Parquet under ``uri`` (any Hadoop file-system URI) and read them back.
 

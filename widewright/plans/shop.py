@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from widewright.functions.dates import date_text_problem, in_year, iso_date
 from widewright.functions.text import code, nfc, strip_ws
-from widewright.operators.aggregates import count_above, sum_by
+from widewright.operators.aggregates import sum_by
 from widewright.operators.columns import rename, upper, with_year
 from widewright.operators.filters import above
 from widewright.operators.joins import left_join
-from widewright.operators.layout import by_key, cached
-from widewright.operators.quality import between, not_null, validate
+from widewright.operators.layout import by_key_evenly
+from widewright.operators.numbering import number_rows, running_sum
+from widewright.operators.quality import between, not_null, observe_counts, observed_report, rule_counts, validate
 from widewright.operators.upsert import insert_new_keys
 from widewright.session import fresh_location, table_path
 from widewright.sources.readers import read_csv
@@ -120,13 +121,14 @@ def receipts_pivot_city_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_city_export(spark: SparkSession, tables_dir: str, n: int = 2, output: str | None = None) -> DataFrame:
     """Write receipts as CSV in ``n`` part files, each city in one file; rows and files per city.
 
-    ``repartition(n, city)`` hash-partitions by city, so one city never spans
-    two files.  The report is read back from the files, with the name of the
-    file holding each row.  A city holding a large share of the rows makes
-    its file that large: keeping a city in one file is the point of the export.
+    Cities are dealt to the files by size, so that the files are about equally
+    large.  The report is read back from the files, with the name of the file
+    holding each row.  A city holding more than a file's share of the rows makes
+    its file that much larger: keeping a city in one file is the point of the
+    export.
     """
     output = output or fresh_location(spark, "keyed_city_export")
-    write_csv(by_key(_receipts(spark, tables_dir), n, ["city"]), output, "overwrite", lossless=True,
+    write_csv(by_key_evenly(_receipts(spark, tables_dir), n, ["city"]), output, "overwrite", lossless=True,
               inputs=[table_path(tables_dir, "receipts")])
     back = read_csv(spark, output, RECEIPTS, lossless=True).select("*", F.col("_metadata.file_path").alias("file"))
     return back.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("file").alias("n_files"))
@@ -178,37 +180,45 @@ def order_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("customer_name", "customer_country")
 
 
-def repeat_customers(orders: DataFrame, t: int = 1) -> DataFrame:
-    """Customers (NULL one group) with more than ``t`` order rows."""
-    return count_above(orders, ["customer_id"], "total_orders", t)
+AMOUNT_RULES = [not_null("total_amount", 1, NOT_NULL_RULE)]
+ORDER_DATE_RULES = [between("order_date", "2021-01-01", "2021-12-31", 1, BETWEEN_RULE)]
 
 
-def orders_checks(receipts: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders job's checks: receipt amounts (as total_amount) not NULL, order dates in 2021."""
-    amounts = validate(rename(receipts, {"amount": "total_amount"}), [not_null("total_amount", 1, NOT_NULL_RULE)])
+def write_repeat_customers(orders: DataFrame, t: int, output: str, inputs: list[str]) -> DataFrame:
+    """Write the customers with more than ``t`` orders as CSV; returns the order dates' check, counted by the same pass.
+
+    The check's counts are summed per customer next to the number of orders.
+    """
     dated = orders.withColumn("order_date", iso_date("order_date"))
-    dates = validate(dated, [between("order_date", "2021-01-01", "2021-12-31", 1, BETWEEN_RULE)])
-    return amounts.unionByName(dates)
+    per_customer = dated.groupBy("customer_id").agg(*rule_counts(dated, ORDER_DATE_RULES))
+    checked, observation = observe_counts(per_customer, ORDER_DATE_RULES)
+    repeat = checked.where(F.col("__n") > F.lit(t)).select("customer_id", F.col("__n").alias("total_orders"))
+    write_csv(repeat, output, "overwrite", inputs=inputs)
+    return observed_report(orders.sparkSession, observation, ORDER_DATE_RULES)
 
 
 def orders_report(spark: SparkSession, tables_dir: str, t: int = 1, output: str | None = None) -> DataFrame:
     """Repeat customers written as CSV (header customer_id,total_orders), with the job's checks.
 
-    The orders feed two writes (the CSV and the check report), so they are
-    cached for the two and released afterwards.  The check report is written
-    next to the CSV as Parquet (``checks``); a failing check is reported there
-    and never stops the job.  Returns the repeat customers read back from the
-    CSV files.
+    One pass over the orders writes the report and checks their dates.  The
+    checks (order dates in 2021, receipt amounts not NULL) are written next to
+    the CSV as Parquet (``checks``); a failing check is reported there and never
+    stops the job.  Returns the repeat customers read back from the CSV files.
     """
     output = output or fresh_location(spark, "orders_report")
     inputs = [table_path(tables_dir, "shop_orders"), table_path(tables_dir, "receipts")]
-    with cached(_orders(spark, tables_dir)) as orders:
-        write_csv(repeat_customers(orders, t), f"{output}/repeat_customers", "overwrite", inputs=inputs)
-        write_parquet(orders_checks(_receipts(spark, tables_dir), orders), f"{output}/checks", "overwrite",
-                      inputs=inputs)
+    dates = write_repeat_customers(_orders(spark, tables_dir), t, f"{output}/repeat_customers", inputs)
+    amounts = validate(rename(_receipts(spark, tables_dir), {"amount": "total_amount"}), AMOUNT_RULES)
+    write_parquet(amounts.unionByName(dates), f"{output}/checks", "overwrite", inputs=inputs)
     return read_csv(spark, f"{output}/repeat_customers", "customer_id BIGINT, total_orders BIGINT")
 
 
+def receipts_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All receipts numbered without gaps by date (unknown ones last) and id, with the running balance of their amounts."""
+    ordered = number_rows(_unique_receipts(spark, tables_dir), [F.asc_nulls_last("date"), "id"], "entry_no")
+    return running_sum(ordered, "entry_no", "amount", "balance").select("entry_no", "id", "date", "amount", "city", "balance")
+
+
 def order_date_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write orders with a readable date (as DATE) to ``clean`` and the others, with a reason, to ``quarantine``."""
     output = output or fresh_location(spark, "order_date_quarantine")
@@ -353,6 +363,11 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_i
 """
 CITY_TOTALS_SQL = "SELECT city, sum(amount)::BIGINT AS total_amount FROM receipts GROUP BY city"
 
+RECEIPTS_JOURNAL_SQL = """
+SELECT row_number() OVER w AS entry_no, id, date, amount, city, coalesce(sum(amount) OVER w, 0)::BIGINT AS balance
+FROM (SELECT DISTINCT * FROM receipts) WINDOW w AS (ORDER BY date NULLS LAST, id)
+"""
+
 ORDERS_BY_COUNTRY_MONTH_SQL = f"""
 WITH o AS (SELECT * FROM (SELECT DISTINCT order_id, customer_id, {_ISO_DATE} AS day FROM shop_orders) WHERE day IS NOT NULL),
 f AS (SELECT customer_id, date_trunc('month', min(day)) AS first_month FROM o GROUP BY customer_id)
