@@ -43,7 +43,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     )
     counts = rows.groupBy(_FILE).agg(F.count(F.lit(1)).alias("n"))
     before = counts.select(_FILE, (F.sum("n").over(in_order) - F.col("n")).alias(_BEFORE))
-    return rows.join(F.broadcast(before), _FILE).select(*df.columns, (F.col(_BEFORE) + F.col(_PLACE) + 1).alias(name))
+    numbered = rows.join(F.broadcast(before), _FILE).withColumn(name, F.col(_BEFORE) + F.col(_PLACE) + 1)
+    return numbered.drop(_FILE, _PLACE, _BEFORE)
 
 
 def number_rows_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str,
@@ -58,11 +59,12 @@ def number_rows_within(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     # Written before the join: adaptive execution splits a hot key only when both sides come straight from a shuffle.
     groups = stored_copy(
         numbered.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-        .agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__size")), "key_starts",
+        .agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__group_size")), "key_starts",
     )
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
-    extra = [F.col(column).alias(alias) for column, alias in (("__size", size), ("__first", first)) if alias]
-    return numbered.join(groups, same).select(*df.columns, (F.col("__at") - F.col("__first") + 1).alias(name), *extra)
+    extra = {alias: F.col(column) for column, alias in (("__group_size", size), ("__first", first)) if alias}
+    placed = numbered.join(groups, same).withColumns({name: F.col("__at") - F.col("__first") + 1, **extra})
+    return placed.drop("__at", "__first", "__group_size", *[f"__k{i}" for i in range(len(keys))])
 
 
 def running_sum(numbered: DataFrame, number: str, column: str, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -78,6 +80,5 @@ def running_sum(numbered: DataFrame, number: str, column: str, name: str, block_
     earlier = totals.select("__block", (F.sum("__total").over(Window.orderBy("__block")) - F.col("__total")).alias(_BEFORE))
     within = F.sum(column).over(Window.partitionBy("__block").orderBy(number))
     summed = rows.withColumn("__within", F.coalesce(within, F.lit(0)))
-    return summed.join(F.broadcast(earlier), "__block").select(
-        *numbered.columns, (F.col("__within") + F.col(_BEFORE)).alias(name)
-    )
+    total = F.col("__within") + F.col(_BEFORE)
+    return summed.join(F.broadcast(earlier), "__block").withColumn(name, total).drop("__block", "__within", _BEFORE)
