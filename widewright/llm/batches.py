@@ -60,17 +60,18 @@ def map_texts(
     ``function`` gets an array of texts without NULLs (NULL arrives as empty
     text) and returns one array per field.  ``keep`` names the columns to
     carry along, all by default; a new column replaces one of the same name.
+    Columns travel under plain names, since Spark can't send one with a dot.
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
-    sent = df.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(text)).cast("string").alias("__text"))
-    schema = StructType([*sent.schema.fields[:-1], *fields])
+    sent = df.select(*[F.col(quoted(c)).alias(f"c{i}") for i, c in enumerate(kept)], F.col(quoted(text)).cast("string").alias("__text"))
+    schema = StructType([*sent.schema.fields[:-1], *[StructField(f"new{i}", f.dataType) for i, f in enumerate(fields)]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *function(texts)], names=schema.fieldNames())
 
-    return sent.mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema).toDF(*kept, *[f.name for f in fields])
 
 
 def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
