@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import unicodedata
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -74,3 +75,11 @@ def test_normalized_name(spark):
     df = spark.createDataFrame([(n,) for n in names], "n STRING")
     got = [r.k for r in df.select(normalized_name("n").alias("k")).collect()]
     assert got == ["SOCIÉTÉ GÉNÉRALE", "SOCIÉTÉ GÉNÉRALE", "STRASSE", None, None, None]
+
+
+@pytest.mark.parametrize("line, fields", [
+    ('x"a,b"y,2', ["xa,by", "2"]), ('"a"b,2', ["ab", "2"]), ('"a ""b"", c",""', ['a "b", c', ""]), ('""""', ['"']),
+    ('1,"open, to the end', ["1", "open, to the end"]), ("", [""]), (",", ["", ""]), ('a""b,"",c', ["ab", "", "c"]),
+])
+def test_csv_fields_with_quotes_inside(spark, line, fields):
+    assert spark.createDataFrame([(line,)], "line STRING").select(csv_fields("line").alias("f")).collect()[0].f == fields

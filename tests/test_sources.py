@@ -23,6 +23,7 @@ from widewright.sources import (
     write_parquet,
 )
 from widewright.sources.object_store import object_store_settings
+from widewright.sources.tables import load_table
 
 
 def test_declared_parquet_schema_binds_by_name_and_widens(spark, scratch):
@@ -153,3 +154,25 @@ def test_declared_csv_binds_by_header_name_and_text_partitions(spark, scratch):
     assert [tuple(map(str, r)) for r in read_csv_typed(spark, f"{scratch}/c", spark.createDataFrame([], "n int, d date").schema).collect()] == [("1", "2021-01-02")]
     spark.createDataFrame([("a,b", "007"), ("c,d", "7")], "value string, sig string").write.partitionBy("sig").text(f"{scratch}/f")
     assert [tuple(r) for r in read_raw_csv_partition(spark, f"{scratch}/f", {"sig": "007"}, 2).collect()] == [("a", "b")]
+
+
+def test_store_known_only_to_the_session(spark, odd, scratch):
+    """A second file system, mounted by settings of the session alone, serves reads, writes, versions and the overwrite guard."""
+    from widewright.plans.master import object_store_round_trip
+    from widewright.sources.releases import publish, published_versions, read_release
+
+    mounts = {"out": f"file://{scratch}", "in": f"file://{odd}"}
+    for name, folder in mounts.items():
+        spark.conf.set(f"fs.viewfs.mounttable.store.link./{name}", folder)
+    try:
+        back = object_store_round_trip(spark, "viewfs://store/in", "viewfs://store/out/agreements")
+        plain = load_table(spark, odd, "master_agreements")
+        assert back.inputFiles()[0].startswith("viewfs://store/out/") and bag(back.collect()) == bag(plain.collect())
+        with pytest.raises(OverwriteOfInputError):
+            write_parquet(back, "viewfs://store/out", "overwrite")
+        assert publish(back, "viewfs://store/out/releases") == 1
+        assert list(published_versions(spark, f"{scratch}/releases")) == [1]
+        assert read_release(spark, "viewfs://store/out/releases").count() == plain.count()
+    finally:
+        for name in mounts:
+            spark.conf.unset(f"fs.viewfs.mounttable.store.link./{name}")

@@ -14,13 +14,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from widewright.plans import agreements, amounts, deliveries, documents, inventory, master, parties, releases, risk, roles, shop, snapshots
+from widewright.plans import agreements, amounts, buckets, deliveries, documents, inventory, master, parties, releases, risk, roles, shop, snapshots
 from widewright.session import table_path
 from widewright.sources.sinks import write_csv, write_parquet
 from widewright.sources.tables import ALL_TABLES
 from widewright.streaming import jobs as streaming
 
-_MODULES = (agreements, amounts, deliveries, documents, inventory, master, parties, releases, risk, roles, shop, snapshots, streaming)
+_MODULES = (agreements, amounts, buckets, deliveries, documents, inventory, master, parties, releases, risk, roles, shop, snapshots, streaming)
 # Helpers in those modules that take (spark, tables_dir) but are not jobs.
 _NOT_JOBS = {"risk_reason_partition_read", "load_delivery"}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from widewright.functions.text import code
 from widewright.operators.joins import broadcast_if_small
 from widewright.operators.sketches import frequent_values, quantiles
-from widewright.session import fresh_location
+from widewright.session import fresh_location, stored_copy
 from widewright.sources.tables import load_table
 
 EXACT = "decimal(38,0)"
@@ -105,10 +105,12 @@ def amount_outlier_scores(spark: SparkSession, tables_dir: str, threshold: float
     so the shuffle join with the agreements runs once.
     """
     amounts = _amounts(spark, tables_dir)
-    types = (
+    # Written before the join, so that adaptive execution can split an agreement with very many amounts.
+    types = stored_copy(
         load_table(spark, tables_dir, "master_agreements")
         .groupBy("n_applic_infq", "c_mast_agrem_refer")
-        .agg(F.min(code("c_act_type")).alias("act_type"))
+        .agg(F.min(code("c_act_type")).alias("act_type")),
+        "agreement_types",
     )
     m = F.col("m_orig")
     y = F.signum(m) * F.log1p(F.abs(m))

@@ -49,9 +49,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and ``path`` as its own path object."""
+    """The Hadoop file system that holds ``path``, and ``path`` as its own path object.
+
+    Stores and credentials are those of the session's own settings, as for Spark's readers and writers.
+    """
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
 def remove_location(spark: SparkSession, path: str) -> None:

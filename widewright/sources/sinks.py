@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
+from widewright.session import file_system
+
 # CSV options that keep every value on a write/read round trip.  Writing:
 # NULL is an unquoted empty field, empty text a quoted one (""), nothing is
 # trimmed, quotes are doubled.  Reading: only an unquoted empty field is
@@ -44,12 +46,11 @@ class OverwriteOfInputError(ValueError):
 
 def _qualified(df: DataFrame, path: str) -> str:
     """The full location of ``path``, with the scheme and authority that its file system gives it."""
-    sc = df.sparkSession.sparkContext
-    location = sc._jvm.org.apache.hadoop.fs.Path(path)
     try:
-        location = location.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(location)
+        files, location = file_system(df.sparkSession, path)
+        location = files.makeQualified(location)
     except Py4JJavaError:  # no connector for this scheme: the path can only be compared as written
-        pass
+        location = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     text = location.toString()
     scheme, colon, rest = text.partition(":/")
     return scheme + colon + os.path.normpath("/" + rest.lstrip("/")) if colon else os.path.normpath(text)
