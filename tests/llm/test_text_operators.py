@@ -44,6 +44,24 @@ def test_identifiers_are_placed_in_the_source(text, kind, found):
     assert (kind, found) in [(s.kind, text[s.start:s.end]) for s in spans]
 
 
+@pytest.mark.parametrize("text", [
+    "Visit us at example.com", "You can buy it at amazon.com today", "Look at github.com", "We met at example.org and left at 10",
+])
+def test_places_on_the_web_are_no_addresses(text):
+    assert personal_data.find_spans(text) == []
+
+
+def test_disguises_with_cues_and_other_digits():
+    assert [s.kind for s in personal_data.find_spans("E-mail me: jane at example.com")] == ["email"]
+    text = "Tel. +٤٩ ١٥١ ٢٣٤٥٦٧٨"
+    assert [text[s.start:s.end] for s in personal_data.find_spans(text)] == ["+٤٩ ١٥١ ٢٣٤٥٦٧٨"]
+
+
+def test_many_identifiers_in_one_text():
+    text = "\u00ad" + " ".join(f"a{i}@example.org" for i in range(100_000))
+    assert len(personal_data.find_spans(text)) == 100_000
+
+
 def test_plain_identifiers_equal_the_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

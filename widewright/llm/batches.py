@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,6 +23,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df``, also those with a dot in their name."""
+    return [F.col(quoted(c)) for c in df.columns]
+
+
 def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Consecutive (start, stop) ranges whose sizes add up to about ``most``; one large row stands alone."""
     ends = np.cumsum(sizes)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widewright.llm.batches import all_columns
 from widewright.session import table_path
 
 WINDOW = 10
@@ -117,10 +118,10 @@ def remove_passages(docs: DataFrame, items: DataFrame, *, whole_documents: bool
     With ``whole_documents=False`` a contaminated text loses the words within
     passages and what separates them from the next word.
     """
-    found = passage_hits(docs, items, key=key, text=text, **names).where(F.size("hits") > 0).select(key, "hits")
+    found = passage_hits(docs, items, key=key, text=text, **names).where(F.size("hits") > 0).select(key, F.col("hits").alias("__hits"))
     if whole_documents:
-        return docs.join(found, key, "left_anti").select(*docs.columns)
+        return docs.join(found, key, "left_anti").select(*all_columns(docs))
     start = F.regexp_extract(text, f"^[{_BETWEEN}]*", 0)
     pieces = F.regexp_extract_all(F.col(text), F.lit(f"[^{_BETWEEN}]+[{_BETWEEN}]*"), F.lit(0))
-    left = F.concat(start, F.array_join(F.filter(pieces, lambda p, i: ~F.array_contains("hits", i + 1)), ""))
-    return docs.join(found, key, "left").withColumn(text, F.when(F.col("hits").isNull(), F.col(text)).otherwise(left)).select(*docs.columns)
+    left = F.concat(start, F.array_join(F.filter(pieces, lambda p, i: ~F.array_contains("__hits", i + 1)), ""))
+    return docs.join(found, key, "left").withColumn(text, F.when(F.col("__hits").isNull(), F.col(text)).otherwise(left)).select(*all_columns(docs))

@@ -46,6 +46,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _floor(x: Column) -> Column:
+    """The floor as a double: floor() itself returns 64-bit integers, which large components overflow."""
+    near = F.rint(x)
+    return F.when(near > x, near - 1).otherwise(near)
+
+
 def top_inner_products(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embedding", scale: float = 64.0, queries: Column | None = None, k: int = 20) -> DataFrame:
     """The ``k`` highest inner products of every query row with all other rows.
 
@@ -62,8 +68,7 @@ def top_inner_products(vectors: DataFrame, *, key: str = "vec_id", vector: str =
     )
     whole = vectors.where(usable).select(
         F.col(key).cast("long").alias("id"),
-        # The floor as a double: floor() itself returns 64-bit integers, which large components overflow.
-        F.transform(x, lambda c: F.rint(c * scale - F.pmod(c * scale, F.lit(1.0)))).alias("v"),
+        F.transform(x, lambda c: _floor(c * scale)).alias("v"),
         F.coalesce(queries, F.lit(False)).alias("asks") if queries is not None else F.lit(True).alias("asks"),
     )
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, c: a + c * c))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from widewright.llm.batches import lists, map_texts, word_hashes
+from widewright.llm.batches import all_columns, lists, map_texts, word_hashes
 from widewright.operators.graph import connected_components
 from widewright.session import fresh_location, table_path
 
@@ -253,7 +253,7 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     keyed = _one_per_key(docs.where(F.col(key).isNotNull()), key)
     groups = near_duplicate_groups(keyed, key=key, text=text, words=words, percent=percent)
     kept = groups.where("id = component_id").select(F.col("id").alias(key))
-    return keyed.join(kept, key, "left_semi").select(*docs.columns).unionByName(docs.where(F.col(key).isNull()))
+    return keyed.join(kept, key, "left_semi").select(*all_columns(docs)).unionByName(docs.where(F.col(key).isNull()))
 
 
 def _one_per_key(docs: DataFrame, key: str) -> DataFrame:
@@ -261,6 +261,6 @@ def _one_per_key(docs: DataFrame, key: str) -> DataFrame:
     repeated = docs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
     if repeated.isEmpty():
         return docs
-    chosen = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    chosen = F.min_by(F.struct(*all_columns(docs)), F.xxhash64(*all_columns(docs))).alias("row")
     one = docs.join(repeated, key, "left_semi").groupBy(key).agg(chosen).select("row.*")
-    return docs.join(repeated, key, "left_anti").select(*docs.columns).unionByName(one)
+    return docs.join(repeated, key, "left_anti").select(*all_columns(docs)).unionByName(one)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from widewright.llm.batches import map_texts
+from widewright.llm.batches import all_columns, map_texts
 from widewright.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -101,13 +102,14 @@ _LOOK_ALIKE = (
 
 
 def _ascii_forms() -> dict[int, str]:
-    """Look-alikes of ASCII characters: listed letters, and full-width, circled and mathematical forms."""
+    """Look-alikes of ASCII characters: listed letters, other digits, and full-width, circled and mathematical forms."""
     table = dict(zip(map(ord, _LOOK_ALIKE[0]), _LOOK_ALIKE[1], strict=True))
     for code in (*range(0x2100, 0x2150), *range(0x2460, 0x2500), *range(0xFF01, 0xFF5F), *range(0x1D400, 0x1D800)):
         form = unicodedata.normalize("NFKC", chr(code))
         if len(form) == 1 and form.isascii():
             table[code] = form
-    return table
+    # The digits of all scripts, by their Unicode values.
+    return table | {code: str(unicodedata.decimal(chr(code))) for code in range(0x600, 0x1FC00) if chr(code).isdecimal()}
 
 
 _ASCII_FORM = _ascii_forms()
@@ -127,16 +129,17 @@ _SPELLED = re.compile(
 )
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]|[ ,.-]+")
 
-# Top-level domains that make "name at host.tld" an address even when the dot is written plainly.
+# Top-level domains that may make "name at host.tld" an address even when the dot is written plainly.
 _TOP_LEVEL = "com|org|net|edu|gov|info|io|de|fr|es|uk|eu"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _BRACKETED_AT = re.compile(rf"{_OPEN}(?:at|@|arroba){_CLOSE}", re.I)
 _BRACKETED_DOT = re.compile(rf"{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}", re.I)
 _DOT = r"\s{1,3}(?:dot|punkt|punto)\s{1,3}"
-_SPOKEN_AT = re.compile(
-    rf"(?<=[a-z0-9])\s{{1,3}}(?:at|arroba)\s{{1,3}}(?=[a-z0-9-]{{1,63}}(?:(?:\.|{_DOT})[a-z0-9-]{{1,63}}){{0,4}}"
-    rf"(?:{_DOT}[a-z]{{2,8}}|\.(?:{_TOP_LEVEL}))\b)", re.I,
-)
+_AT = r"(?<=[a-z0-9])\s{1,3}(?:at|arroba)\s{1,3}"
+_SPOKEN_AT = re.compile(rf"{_AT}(?=[a-z0-9-]{{1,63}}(?:(?:\.|{_DOT})[a-z0-9-]{{1,63}}){{0,4}}{_DOT}[a-z]{{2,8}}\b)", re.I)
+# With plain dots the words may just name a place on the web, unless those before them speak of mail.
+_PERHAPS_AT = re.compile(rf"{_AT}(?=[a-z0-9-]{{1,63}}(?:\.[a-z0-9-]{{1,63}}){{0,4}}\.(?:{_TOP_LEVEL})\b)", re.I)
+_MAIL_CUE = re.compile(r"\b(?:e-?mails?|mail|contact|correo|courriel|write to|schreib\w*)\b[^.!?]{0,40}$", re.I)
 _SPOKEN_DOT = re.compile(_DOT, re.I)
 _LABELS = rf"[a-z0-9_%+-]{{1,63}}(?:(?:\.|{_DOT})[a-z0-9_%+-]{{1,63}}){{0,4}}"
 _ADDRESS = re.compile(rf"\b{_LABELS}@{_LABELS}|\b[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}\b", re.I)
@@ -193,6 +196,9 @@ def undisguise(text: str) -> Aligned:
     out.rewrite(_spelled_digits(out.text))
     for pattern, new in ((_BRACKETED_AT, "@"), (_BRACKETED_DOT, "."), (_SPOKEN_AT, "@")):
         out.rewrite([(m.start(), m.end(), new) for m in pattern.finditer(out.text)])
+    out.rewrite([
+        (m.start(), m.end(), "@") for m in _PERHAPS_AT.finditer(out.text) if _MAIL_CUE.search(out.text[max(0, m.start() - 60):m.start()])
+    ])
     # " dot " is a full stop only within an address: beside an at sign, or between numbers.
     out.rewrite([
         (m.start(), m.end(), ".")
@@ -207,9 +213,13 @@ def find_spans(text: str, disguised: bool = True) -> list[Span]:
     rewritten = undisguise(text) if disguised else None
     if rewritten is None or rewritten.text == text:
         return found
+    plain = {kind: [s for s in found if s.kind == kind] for kind in KINDS}
+    starts = {kind: [s.start for s in spans] for kind, spans in plain.items()}
     for s in plain_spans(rewritten.text):
         start, end = int(rewritten.starts[s.start]), int(rewritten.ends[s.end - 1])
-        if not any(p.kind == s.kind and p.start <= start and end <= p.end for p in found):
+        # Plain spans of a kind don't overlap, so only the last one that starts no later can hold this one.
+        before = bisect_right(starts[s.kind], start)
+        if not before or end > plain[s.kind][before - 1].end:
             found.append(Span(s.kind, start, end, True))
     return sorted(found, key=lambda s: (KINDS.index(s.kind), s.start, s.end))
 
@@ -257,7 +267,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         return [pa.array([mask(*found[i]) if i in found else None for i in range(len(texts))], pa.string())]
 
     masked = map_texts(docs, run, [StructField("__masked", StringType())], text=text)
-    return masked.withColumn(text, F.coalesce("__masked", F.col(text))).select(*docs.columns)
+    return masked.withColumn(text, F.coalesce("__masked", F.col(text))).select(*all_columns(docs))
 
 
 def _written(spans: Column) -> Column:
