@@ -155,7 +155,8 @@ def test_word_baseline_is_exact_and_tree_helps(spark, sf01):
         assert rows[i].base_score == pytest.approx(base) and rows[i].train_tokens == total
         assert (rows[i].n_tokens, rows[i].n_known) == (len(ts), sum(counts[t] > 0 for t in ts))
     held_out = [r for r in rows.values() if r.held_out]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    # The base takes all unseen words for one, the trees spell them.
+    assert sum(r.score - r.spelling for r in held_out) > sum(r.base_score for r in held_out)
 
 
 def test_passages_equal_brute_force(spark):
