@@ -270,7 +270,9 @@ def test_stored_tokens_follow_the_key_order(spark, scratch):
     assert [c for r in rows for c in r["counts"]] == [1, 3, 2]
 
 
-def test_near_duplicate_groups_equal_brute_force(spark, sf01):
+@pytest.mark.parametrize("crowd", [64, 2])
+def test_near_duplicate_groups_equal_brute_force(spark, sf01, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "_CROWD", crowd)
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").limit(400)
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (-2, " "), (-3, "One two"), (-4, "one\ttwo")], "doc_id long, text string"))
     sets = {}
@@ -288,6 +290,30 @@ def test_near_duplicate_groups_equal_brute_force(spark, sf01):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_family_just_below_the_threshold(spark, monkeypatch):
+    """Pages of one template, each with a few of many blocks: nearly all pairs are alike, but few alike enough."""
+    rng, rows = random.Random(5), []
+    for i in range(300):
+        blocks = rng.sample(range(150), 3)
+        rows.append((i, " ".join([*(f"t{n}" for n in range(62)), *(f"b{b}x{n}" for b in sorted(blocks) for n in range(6))])))
+    sets = [set(zip(w, w[1:], w[2:], strict=False)) for w in (text.split() for _, text in rows)]
+    links = [(i, j) for j in range(300) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    group = list(range(300))
+    for i, j in links:
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    compared, confirmed = [], near_duplicates.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=80).collect()
+    assert [r.component_id for r in sorted(got)] == group and 1 < len(set(group)) < 300
+    assert sum(compared) < 300 * 299 / 2 / 10
+
+
 def test_near_duplicates_with_repeated_and_missing_keys(spark):
     text = "one two three four five six seven"
     rows = [(1, text), (1, text), (2, text), (3, "something else"), (3, "something else"), (None, text), (None, None)]

@@ -13,15 +13,18 @@ Steps that keep large groups cheap and whole:
   exact copies are never compared;
 * first every representative is compared with the smallest id that it shares a
   key with, and linked ones are joined into groups;
-* then all candidates that still lie in different groups are compared, however
-  many share a key, so no link between two groups is missed; documents that
-  have too many shingles of their own to be similar to any other are left out,
-  and so are pairs whose parity bits prove that their sets differ too much.
+* then all candidates that still lie in different groups are compared, so no
+  link between two groups is missed; documents that have too many shingles of
+  their own to be similar to any other are left out, and so are pairs whose
+  parity bits prove that their sets differ too much;
+* candidates of a crowded key are compared only where they share one of their
+  rarest shingles, which similar sets always do.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ _ROWS = 3  # minhashes in a partial key
 _MISS = 1e-3  # chance that a pair at exactly the threshold shares no table key
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PARITY_WORDS = 16  # 64-bit words of parity bits that a set is summed up in
+_CROWD = 64  # candidates under one key that are compared with one another directly
 
 
 def partial_keys(percent: int) -> int:
@@ -159,6 +163,52 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def possible_pairs(left: DataFrame, right: DataFrame, keys: list[str], percent: int, once: str) -> DataFrame:
+    """Pairs (a, b) of different groups that share ``keys`` and whose sizes and parity bits allow a link.
+
+    ``once`` is a condition on ``id`` and ``id_b`` that keeps one of the two orders in which a pair can meet.
+    """
+    right = right.select(*keys, *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "common", "parity")])
+    most = F.least("common", "common_b")  # shared shingles at most
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY_WORDS))
+    return (
+        left.join(right, keys).where(once).where("component <> component_b")
+        .where(100 * most >= percent * (F.col("size") + F.col("size_b") - most))
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b")))
+        .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+    )
+
+
+def rare_shingles(members: DataFrame, sets: DataFrame, percent: int, written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The shingles by which ``members`` (id, component) need to be compared: ``id, shingle, largest``.
+
+    Two similar sets share at least ``percent`` per cent of the larger one, so
+    with all shingles in one order, rarest first, they share one among the first
+    ``size - percent * size / 100 + 1`` of each.  Shingles of a single group are
+    left out; ``largest`` is the group that holds a shingle most often.
+    """
+    held = written(sets.join(members, "id").select("id", "component", F.explode("shingles").alias("shingle")), "held")
+    spread = written(
+        held.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component")).alias("most")
+        ).select("shingle", "n", "groups", F.col("most.component").alias("largest")), "spread",
+    )
+    ranked = held.join(spread, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "groups", "largest"))).alias("all"))
+    needed = F.size("all") - F.ceil(F.size("all") * percent / 100).cast("int") + 1
+    return ranked.select("id", F.explode(F.slice("all", F.lit(1), needed)).alias("rare")).where("rare.groups > 1").select("id", "rare.shingle", "rare.largest")
+
+
+def crowded_pairs(members: DataFrame, sets: DataFrame, percent: int, written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Possible pairs among ``members`` (id, component, parity, size, common), found by their rarest shingles.
+
+    The largest group under a shingle only meets the others, never itself.
+    """
+    rare = rare_shingles(members.select("id", "component"), sets, percent, written)
+    rows = written(rare.join(members, "id").withColumn("inside", F.col("component") == F.col("largest")), "rare")
+    others = rows.where("NOT inside").withColumn("inside", F.explode(F.array(F.lit(True), F.lit(False))))
+    return possible_pairs(rows, others, ["shingle", "inside"], percent, "inside OR id < id_b")
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -203,20 +253,16 @@ def near_duplicate_groups(
     )
     open_ids = written(labelled.join(open_keys, "table_key"), "open_buckets")
     sets = written(sets_of(open_ids.select("id").distinct(), docs, key, text, words), "open_sets")
-    left = written(open_ids.join(written(linkable(sets, percent), "linkable"), "id"), "candidates")
-    right = left.select(
-        "table_key", F.col("id").alias("b"), F.col("component").alias("other"),
-        F.col("size").alias("size_b"), F.col("common").alias("common_b"), F.col("parity").alias("parity_b"),
-    )
-    most = F.least("common", "common_b")  # shared shingles at most
-    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY_WORDS))
-    rest = (
-        left.withColumnRenamed("id", "a").join(right, "table_key")
-        .where("a < b AND component <> other")
-        .where(100 * most >= percent * (F.col("size") + F.col("size_b") - most))
-        .where((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b")))
-        .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    )
+    able = written(linkable(sets, percent), "linkable")
+    left = written(open_ids.join(able, "id"), "candidates")
+    crowded = written(left.groupBy("table_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _CROWD).select("table_key"), "crowded")
+    direct = left.join(crowded, "table_key", "left_anti")
+    rest = possible_pairs(direct, direct, ["table_key"], percent, "id < id_b")
+    if not crowded.isEmpty():
+        ids = left.join(crowded, "table_key", "left_semi").select("id", "component").distinct()
+        members = written(ids.join(able, "id"), "members")
+        rest = rest.unionByName(crowded_pairs(members, sets, percent, written))
+    rest = rest.distinct().join(pairs, ["a", "b"], "left_anti")
     more = written(confirmed(written(rest, "more_pairs"), sets, percent), "more_links")
     if not more.isEmpty():
         groups = _grouped(buckets.select("id").distinct(), links.unionByName(more))
