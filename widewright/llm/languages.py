@@ -25,7 +25,7 @@ from widewright.llm.batches import map_texts
 from widewright.session import table_path
 
 UNDETERMINED = "und"
-_CHAIN = 64  # words of a text that are labelled together
+_CHAIN = 64  # words of a text that are worked through side by side with those of other texts
 _BUCKETS = 1 << 16
 
 
@@ -96,6 +96,29 @@ def chains(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(place % _CHAIN == 0) - 1, place % _CHAIN
 
 
+def borders(local: np.ndarray, there: np.ndarray, step: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words of a text before and after each of its chains say about the chain's first and last word."""
+    n, k = local.shape[1:]
+    # The product of each chain's steps leads from its first word to its last one.
+    through = np.eye(k, dtype=np.float32) * local[0][:, None, :]
+    for t in range(1, len(local)):
+        further = through @ step * local[t][:, None, :]
+        through = np.where(there[t][:, :, None], further / further.sum((1, 2), keepdims=True), through)
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    count = np.diff(np.append(first, n))
+    order = np.argsort(-count, kind="stable")
+    first, count = first[order], count[order]
+    before, after = np.ones((n, k), np.float32), np.ones((n, k), np.float32)
+    later = [first[:np.searchsorted(-count, -i)] + i for i in range(1, count[0])]
+    for c in later:
+        reached = np.einsum("ni,nij->nj", before[c - 1], through[c - 1]) @ step
+        before[c] = reached / reached.sum(1, keepdims=True)
+    for c in reversed(later):
+        reached = np.einsum("nij,nj->ni", through[c], after[c]) @ step.T
+        after[c - 1] = reached / reached.sum(1, keepdims=True)
+    return before, after
+
+
 class Field(NamedTuple):
     """A fitted random field: languages, feature weights, transitions, and the lexicons with their weights."""
 
@@ -119,8 +142,11 @@ class Field(NamedTuple):
         sums = [np.bincount(f.word, self.weights[f.bucket, k], n) for k in range(len(self.languages))]
         return np.stack(sums, 1) + self.membership(f.key) @ self.lexicon_weights
 
-    def marginals(self, scores: np.ndarray, chain: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's language probabilities by forward-backward, and the expected transitions."""
+    def marginals(self, scores: np.ndarray, chain: np.ndarray, place: np.ndarray, text: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's language probabilities by forward-backward, and the expected transitions within chains.
+
+        ``text`` gives the text of each chain; consecutive chains of a text then count as one.
+        """
         k, n = len(self.languages), int(chain[-1]) + 1
         local = np.ones((_CHAIN, n, k), np.float32)
         local[place, chain] = np.exp(scores - scores.max(1, keepdims=True))
@@ -128,7 +154,11 @@ class Field(NamedTuple):
         there[place, chain] = True
         step = np.exp(self.transitions - self.transitions.max()).astype(np.float32)
         forward, backward = np.empty_like(local), np.ones_like(local)
-        forward[0] = local[0] / local[0].sum(1, keepdims=True)
+        forward[0] = local[0]
+        if text is not None and (np.diff(text) == 0).any():
+            before, backward[-1] = borders(local, there, step, text)
+            forward[0] *= before
+        forward[0] /= forward[0].sum(1, keepdims=True)
         for t in range(1, _CHAIN):
             a = forward[t - 1] @ step * local[t]
             forward[t] = a / a.sum(1, keepdims=True)
@@ -198,7 +228,8 @@ def predict(field: Field | None, texts: pa.Array) -> tuple[list[str], np.ndarray
     if field is None or not len(words.row):
         return names, best
     scores = field.scores(features_of(words.distinct))
-    got, _ = field.marginals(scores[words.index], *chains(words.row))
+    chain, place = chains(words.row)
+    got, _ = field.marginals(scores[words.index], chain, place, words.row[place == 0])
     shares = np.stack([np.bincount(words.row, got[:, i], len(texts)) for i in range(len(field.languages))], 1)
     total = shares.sum(1)
     for i in np.flatnonzero(total > 0).tolist():
