@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -262,6 +263,18 @@ def test_words_are_tokenized_like_whole_texts():
     assert [x.tolist() for x in np.split(flat, np.cumsum(counts)[:-1])] == want
 
 
+def test_tokenizers_with_other_rules_see_whole_texts(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["Hello  World. It's 12:30,\n\tok ", "", None, "Ünï Code <|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_blocks.write_token_blocks(docs, f"{scratch}/tokens", tokenizer=path, end_id=50256)
+    whole = token_blocks.Tokenizer.from_file(path)
+    want = [[*whole.encode(text or "", add_special_tokens=False).ids, 50256] for text in texts]
+    rows = spark.read.parquet(f"{scratch}/tokens").orderBy("range", "segment").collect()
+    assert isinstance(token_blocks.load(token_blocks.default_tokenizer()), token_blocks.WordTokenizer)
+    assert [int(i) for r in rows for i in token_blocks.unpack(r.payload)] == [i for ids in want for i in ids]
+
+
 def test_stored_tokens_follow_the_key_order(spark, scratch):
     docs = spark.createDataFrame([(5, "b", None, None), (1, None, None, None), (3, "a b", None, None)], DOCS)
     token_blocks.write_token_blocks(docs, f"{scratch}/t")

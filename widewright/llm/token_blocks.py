@@ -13,7 +13,9 @@ makes the write safe against lost executors on any file system.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -87,6 +89,33 @@ def unpack(payload: bytes) -> np.ndarray:
     return (out + heads[:, :1].astype(np.uint32)).ravel()[:n]
 
 
+# The rules under which words can be tokenized one by one: white space becomes a space, letters are
+# lower-cased, and runs of letters, single digits and runs of marks are tokenized on their own.
+_WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
+
+
+class TextTokenizer:
+    """Any tokenizer, run over whole texts."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the number of ids of each."""
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
+
+
 class WordTokenizer:
     """A tokenizer whose tokens never span white space, run once for each distinct word of a batch of texts."""
 
@@ -139,8 +168,17 @@ def default_tokenizer() -> str:
 
 
 @lru_cache(maxsize=1)
-def load(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def load(path: str) -> WordTokenizer | TextTokenizer:
+    """The tokenizer of a file: word by word where its rules allow that, else over whole texts."""
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    by_word = (
+        all(rules.get(part) == wanted for part, wanted in _WORD_RULES.items())
+        and rules["model"]["type"] == "BPE" and not rules["model"].get("dropout")
+        and not rules.get("truncation") and not rules.get("padding")
+        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in rules["added_tokens"])
+    )
+    return WordTokenizer(path) if by_word else TextTokenizer(path)
 
 
 def with_end(flat: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
