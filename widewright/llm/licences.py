@@ -5,7 +5,9 @@ like) a file is compared with known notices by the cosine of TF-IDF vectors.
 Only as many words as the notice has are compared, laid so that this word falls
 on the notice's own: line breaks, comment marks and the text around a notice
 make no difference.  The words that name a licence and its version must be
-there.  Document frequencies come from all files.  A file without a notice of
+there.  Document frequencies come from all files.  A denied notice ("not
+licensed under ...") doesn't count, and a choice of licences is given as such
+("MIT OR Apache-2.0").  A file without a notice of
 its own takes the licence of the nearest folder above it that has a licence
 file (LICENSE, COPYING, NOTICE and the like).
 """
@@ -35,7 +37,9 @@ _NAMES = (
     *((f"{name}-{version}.0", f"the {name} version {version}") for name, version in (
         ("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3),
     )),
+    ("LGPL-2.0", "the GNU Library General Public License, version 2"),
     ("LGPL-2.1", "the LGPL version 2.1"),
+    *((f"GFDL-{version}", f"the GNU Free Documentation License, version {version}") for version in ("1.2", "1.3")),
     ("CC0-1.0", "CC0 1.0"),
     *((f"CC-BY{short}-{version}", name) for short, long in (
         ("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-ND", "-NoDerivatives"),
@@ -58,6 +62,14 @@ _HEADERS = (
     ("BSD-3-Clause", "contributors may be used to endorse or promote products derived from this software without specific prior written permission", "endorse promote"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", "mozilla 2 definitions"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")", "contents mozilla 1"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions", "mozilla 1 definitions"),
+    ("Artistic-1.0", "The \"Artistic License\" Preamble The intent of this document is to state the conditions under which a Package may be copied", "artistic intent package"),
+    ("CC0-1.0", "Public License Fallback. Should any part of the Waiver for any reason be judged legally invalid or ineffective", "fallback waiver invalid"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002", "documentation 1 2 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008", "documentation 1 3 2008"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989", "general public 1 1989"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991", "library public 2 1991"),
     ("GPL-2.0", _GNU.format("program", "General Public", "2"), "general public 2"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991", "general public 2 1991"),
     ("GPL-3.0", _GNU.format("program", "General Public", "3"), "general public 3"),
@@ -78,6 +90,11 @@ _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|copyright)[^/]*$"
 _PARTS = r"[^\p{L}\p{N}]+|v(?=[0-9])"  # "v2.0" and "GPLv3" hold the numbers 2 and 3
 
 
+# A notice after one of these words, or after one of them and an auxiliary, is denied.
+_DENIALS = ("not", "never", "no", "isn", "aren", "wasn", "neither", "nor", "cannot")
+_BETWEEN = ("be", "been", "being", "longer", "yet", "t")
+
+
 class Notice(NamedTuple):
     """A notice's words, and those among them that a text must hold."""
 
@@ -86,10 +103,11 @@ class Notice(NamedTuple):
     needed: list[str]
 
 
-def _notices() -> list[Notice]:
-    def words(text: str) -> list[str]:
-        return [w for w in re.split(r"[\W_]+|v(?=[0-9])", text.lower()) if w]
+def words(text: str) -> list[str]:
+    return [w for w in re.split(r"[\W_]+|v(?=[0-9])", text.lower()) if w]
 
+
+def _notices() -> list[Notice]:
     found = [Notice(licence, words(text), needed.split()) for licence, text, needed in _HEADERS]
     for licence, name in _NAMES:
         needed = [w for w in words(name) if w not in _COMMON]
@@ -100,7 +118,20 @@ def _notices() -> list[Notice]:
 
 
 NOTICES = _notices()
-_REACH = max(len(n.words) for n in NOTICES)
+_MIDDLE = max(len(n.words) for n in NOTICES) + 2  # words on either side of an anchor: a notice and the two before it
+
+
+def _short_names() -> dict[str, str]:
+    """The licence of each way to name one in a list: with or without "license" and "version", or by identifier."""
+    found = {}
+    for licence, name in _NAMES:
+        full = " ".join(w for w in words(name) if w not in ("the", "a"))
+        for form in (full, full.removesuffix(" license"), full.replace(" version", ""), " ".join(words(licence))):
+            found[form] = licence
+    return found
+
+
+SHORT_NAMES = _short_names()
 
 
 def _terms(text: Column) -> Column:
@@ -109,15 +140,35 @@ def _terms(text: Column) -> Column:
 
 def _surroundings(files: DataFrame) -> DataFrame:
     """The words around each anchor, which stands in the middle: ``path, around``."""
-    edge = F.array_repeat(F.lit(""), _REACH)
+    edge = F.array_repeat(F.lit(""), _MIDDLE)
     found = files.where(F.col("text").rlike(_STEMS)).select("path", F.concat(edge, _terms(F.col("text")), edge).alias("terms"))
     places = F.filter(F.transform("terms", lambda t, i: F.when(t.isin(*_ANCHORS), i)), lambda i: i.isNotNull())
-    around = F.transform(places, lambda i: F.slice("terms", i + 1 - _REACH, F.lit(2 * _REACH + 1)))
-    return found.select("path", F.explode(F.array_distinct(around)).alias("around"))
+    around = F.transform(places, lambda i: F.slice("terms", i + 1 - _MIDDLE, F.lit(2 * _MIDDLE + 1)))
+    return found.select("path", F.explode(around).alias("around"))
+
+
+def _combined(around: DataFrame) -> DataFrame:
+    """Licences that a file names together, joined by "or" or "and": ``path, names, expression``."""
+    name = "(?:" + "|".join(sorted(SHORT_NAMES, key=len, reverse=True)) + ")(?: license)?(?= |$)"
+    said = F.array_join(F.array_remove(F.slice("around", _MIDDLE + 1, _MIDDLE + 1), ""), " ")
+    licences = F.create_map(*[F.lit(x) for pair in SHORT_NAMES.items() for x in pair])
+    found = around.select("path", said.alias("said")).where(F.col("said").rlike(" (or|and) "))
+    forms = []
+    for joint in ("or", "and"):
+        listed = F.regexp_extract("said", rf"^(?:\S+ ){{1,5}}?({name}(?: {joint} (?:the |a )?{name})+)", 1)
+        names = F.transform(F.split(listed, f" {joint} (?:the |a )?"), lambda n: F.coalesce(licences[n], licences[F.regexp_replace(n, " license$", "")]))
+        forms.append(F.when(listed != "", F.struct(names.alias("names"), F.array_join(names, f" {joint.upper()} ").alias("expression"))))
+    return (
+        found.select("path", F.coalesce(*forms).alias("form")).where("form IS NOT NULL")
+        .groupBy("path").agg(F.max_by("form", F.struct(F.size("form.names"), "form.expression")).alias("form")).select("path", "form.*")
+    )
 
 
 def declared(files: DataFrame, at_least: float = 0.6) -> DataFrame:
-    """The closest licence of each file with a notice: ``path, licence, score``; of equally close ones the longest notice's."""
+    """The closest licence of each file with a notice: ``path, licence, score``; of equally close ones the longest notice's.
+
+    Where the file names that licence in one list with others, all are given: ``MIT OR Apache-2.0``.
+    """
     spark = files.sparkSession
     notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, words array<string>, needed array<string>")
     terms = notices.select(F.explode("words").alias("term")).distinct()
@@ -145,10 +196,14 @@ def declared(files: DataFrame, at_least: float = 0.6) -> DataFrame:
         "notice int, anchor string, at int, size int, needed array<string>",
     )
     around = _surroundings(files)
-    window = F.slice("around", F.lit(_REACH + 1) - F.col("at"), F.col("size"))
+    start = F.lit(_MIDDLE + 1) - F.col("at")
+    window = F.slice("around", start, F.col("size"))
+    before, earlier = (F.try_element_at("around", start - i) for i in (1, 2))
+    denied = before.isin(*_DENIALS) | (before.isin(*_BETWEEN) & earlier.isin(*_DENIALS))
     # Equal windows are compared once, however many files hold them.
     windows = (
-        around.withColumn("anchor", F.col("around")[_REACH]).join(F.broadcast(laid), "anchor")
+        around.withColumn("anchor", F.col("around")[_MIDDLE]).join(F.broadcast(laid), "anchor")
+        .where(~F.coalesce(denied, F.lit(False)))
         .select("path", "notice", "needed", F.array_remove(window, "").alias("words"))
         .where(F.size(F.array_except("needed", "words")) == 0)
         .select("path", "notice", "words", F.xxhash64("words").alias("key"))
@@ -162,10 +217,12 @@ def declared(files: DataFrame, at_least: float = 0.6) -> DataFrame:
         .where(F.col("score") >= at_least)
         .join(F.broadcast(notices.select("notice", "licence", F.size("words").alias("size"))), "notice")
     )
-    return (
+    closest = (
         windows.select("path", "key", "notice").join(scores, ["key", "notice"])
-        .groupBy("path").agg(F.max(F.struct("score", "size", "licence")).alias("best")).select("path", "best.licence", "best.score")
+        .groupBy("path").agg(F.max(F.struct("score", "size", "licence")).alias("best"))
     )
+    together = F.when(F.array_contains("names", F.col("best.licence")), F.col("expression"))
+    return closest.join(_combined(around), "path", "left").select("path", F.coalesce(together, "best.licence").alias("licence"), "best.score")
 
 
 def file_licences(files: DataFrame, at_least: float = 0.6) -> DataFrame:
