@@ -334,7 +334,9 @@ def test_near_duplicates_with_repeated_and_missing_keys(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, text), (3, "something else"), (None, text), (None, None)])
 
 
-def test_inner_products_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [4096, 8])
+def test_inner_products_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(inner_products, "_BLOCK", block)
     rows = [(i, [((i * j * 7) % 13 - 6) / 7.0 * (1 + i % 3) for j in range(5)]) for i in range(60)]
     rows += [(60, None), (61, []), (62, [1.0, None, 1.0, 1.0, 1.0]), (63, [math.nan] * 5), (80, [math.inf] * 5), (100, [1.0, 2.0]), (101, [3.0, -1.0]), (120, [0.0] * 5), (140, [-0.01] * 5)]
     usable = {i: [math.floor(64 * x) for x in v] for i, v in rows if v and all(x is not None and math.isfinite(x) for x in v)}

@@ -1,18 +1,21 @@
 """Exact top-k inner-product search, pruned by vector length.
 
-Vectors are dealt into bands of similar length and each band into blocks of
-bounded size.  A query first meets the longest vectors, which gives a score
-that its k-th best can't fall below.  It is then sent only to bands whose
-length can still reach that score.  Within a block, vectors are rotated so
-that the first coordinates carry most of their length (by a singular value
-decomposition of a sample); the product of the first coordinates plus the
-product of the remaining lengths bounds a score from above (Cauchy-Schwarz),
-and only vectors whose bound reaches the query's score so far are multiplied
-in full, in exact integer arithmetic.
+Vectors are taken in rounds of descending length, each about as large as all
+before it.  The longest vectors give every query a score that its k-th best
+can't fall below, and each round raises it.  A query takes part in a round only
+if the round's lengths can still reach that score.  Vectors of a round are dealt
+into blocks of bounded size.  Within a block, vectors are rotated so that the
+first coordinates carry most of their length (by a singular value decomposition
+of a sample); the product of the first coordinates plus the product of the
+remaining lengths bounds a score from above (Cauchy-Schwarz), and only vectors
+whose bound reaches the query's score so far are multiplied in full, in exact
+integer arithmetic.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 
 from widewright.session import fresh_location, table_path
 
-_BLOCK = 4096  # vectors in a block, on average
+_BLOCK = 4096  # vectors in a block of a small table, on average
+_BLOCK_BYTES = 16 << 20  # the most that a block of a large table holds, on average
 _LEADING = 16  # rotated coordinates that are multiplied first
 _EXACT = 2.0**53  # up to here doubles hold every integer
 
@@ -77,22 +81,40 @@ def top_inner_products(vectors: DataFrame, *, key: str = "vec_id", vector: str =
     )
     measured.write.parquet(f"{work}/vectors")
     measured = spark.read.parquet(f"{work}/vectors")
-    # At most a few thousand bands exist, whatever the number of vectors.
-    bands = measured.groupBy("size", "band").agg(
-        F.max("length").alias("longest"), F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks")
-    )
+    # At most a few thousand bands exist for each vector size, whatever the number of vectors.
+    bands = measured.groupBy("size", "band").agg(F.max("length").alias("longest"), F.count(F.lit(1)).alias("n")).collect()
     results = None
-    for (size,) in measured.select("size").distinct().collect():
-        part = _search(measured.where(F.col("size") == size), bands.where(F.col("size") == size), k, f"{work}/{size}")
+    for size in sorted({b.size for b in bands}):
+        held = [Band(b.band, b.longest, b.n) for b in bands if b.size == size]
+        part = _search(measured.where(F.col("size") == size), size, held, k, f"{work}/{size}")
         results = part if results is None else results.unionByName(part)
     if results is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return results.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return results.select("query_id", "rank", "vec_id", "score")
+
+
+class Band(NamedTuple):
+    """Vectors of similar length: number of the band, greatest length, number of vectors."""
+
+    band: int
+    longest: float
+    n: int
 
 
-def _search(vectors: DataFrame, bands: DataFrame, k: int, work: str) -> DataFrame:
-    """Candidates for the top k among vectors of one size, as ``query_id, vec_id, score``."""
+def rounds(bands: list[Band]) -> list[list[Band]]:
+    """Bands by descending length in rounds; a round ends once it holds as many vectors as all rounds before it."""
+    found, before, now = [[]], _BLOCK, 0
+    for band in sorted(bands, reverse=True):
+        if now >= before:
+            found.append([])
+            before, now = before + now, 0
+        found[-1].append(band)
+        now += band.n
+    return found
+
+
+def _search(vectors: DataFrame, size: int, bands: list[Band], k: int, work: str) -> DataFrame:
+    """The top k among vectors of one size, as ``query_id, rank, vec_id, score``."""
     spark = vectors.sparkSession
     # One block of the longest vectors goes to every task; it also gives the rotation.
     head = vectors.orderBy(F.desc("length"), "id").select("id", "v").limit(_BLOCK).toPandas()
@@ -114,19 +136,7 @@ def _search(vectors: DataFrame, bands: DataFrame, k: int, work: str) -> DataFram
     asked = vectors.where("asks").select("id", "v", "length").mapInArrow(first_scores, "id long, v array<double>, length double, floor long")
     asked.write.parquet(f"{work}/queries")
     asked = spark.read.parquet(f"{work}/queries")
-    count = max(1, -(-asked.count() // _BLOCK))
-    blocks = F.broadcast(bands)
-    # Every query goes to each block of the bands that can reach its floor; each
-    # block is repeated for each group of queries.
-    sent = (
-        asked.join(blocks, F.col("length") * F.col("longest") * (1 + 1e-9) >= F.col("floor"))
-        .select("id", "v", "floor", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-    )
-    held = vectors.join(blocks.select("band", "blocks"), "band").select(
-        "id", "v", F.col("band").alias("in_band"), F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("in_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("for_group"),
-    )
+    block = max(_BLOCK, min(_BLOCK_BYTES // (8 * size), sum(b.n for b in bands) // 16))
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
@@ -151,8 +161,30 @@ def _search(vectors: DataFrame, bands: DataFrame, k: int, work: str) -> DataFram
                 out["score"].append(scores[chosen])
         return pa.table({n: pa.array(np.concatenate(c) if c else [], pa.int64()) for n, c in out.items()})
 
-    queries = sent.groupBy("band", "block", "group")
-    return queries.cogroup(held.groupBy("in_band", "in_block", "for_group")).applyInArrow(compare, "query_id long, vec_id long, score long")
+    schema, tops = "query_id long, vec_id long, score long", None
+    for number, part in enumerate(rounds(bands)):
+        longest, blocks = max(b.longest for b in part), -(-sum(b.n for b in part) // block)
+        active = asked.where(F.col("length") * longest * (1 + 1e-9) >= F.col("floor"))
+        count = -(-active.count() // block)
+        if not count:
+            break  # nor can any shorter vector reach a query's score
+        # Every group of queries meets every block of the round.
+        sent = active.select(
+            "id", "v", "floor", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("group"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+        )
+        held = vectors.where(F.col("band").between(min(b.band for b in part), max(b.band for b in part))).select(
+            "id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("in_block"),
+            F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("for_group"),
+        )
+        found = sent.groupBy("block", "group").cogroup(held.groupBy("in_block", "for_group")).applyInArrow(compare, schema)
+        found = found if tops is None else found.unionByName(tops.drop("rank"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        found.withColumn("rank", rank).where(F.col("rank") <= k).write.parquet(f"{work}/top{number}")
+        tops = spark.read.parquet(f"{work}/top{number}")
+        reached = tops.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("reached"))
+        active.join(reached, "id", "left").select("id", "v", "length", F.greatest("floor", "reached").alias("floor")).write.parquet(f"{work}/queries{number}")
+        asked = spark.read.parquet(f"{work}/queries{number}")
+    return spark.createDataFrame([], f"{schema}, rank int") if tops is None else tops
 
 
 def top_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
