@@ -283,7 +283,7 @@ def test_stored_tokens_follow_the_key_order(spark, scratch):
     assert [c for r in rows for c in r["counts"]] == [1, 3, 2]
 
 
-@pytest.mark.parametrize("crowd", [64, 2])
+@pytest.mark.parametrize("crowd", [1024, 0])
 def test_near_duplicate_groups_equal_brute_force(spark, sf01, monkeypatch, crowd):
     monkeypatch.setattr(near_duplicates, "_CROWD", crowd)
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").limit(400)
@@ -322,6 +322,7 @@ def test_family_just_below_the_threshold(spark, monkeypatch):
         return confirmed(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    monkeypatch.setattr(near_duplicates, "_CROWD", 16)
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=80).collect()
     assert [r.component_id for r in sorted(got)] == group and 1 < len(set(group)) < 300
     assert sum(compared) < 300 * 299 / 2 / 10

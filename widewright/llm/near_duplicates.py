@@ -40,7 +40,7 @@ _ROWS = 3  # minhashes in a partial key
 _MISS = 1e-3  # chance that a pair at exactly the threshold shares no table key
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PARITY_WORDS = 16  # 64-bit words of parity bits that a set is summed up in
-_CROWD = 64  # candidates under one key that are compared with one another directly
+_CROWD = 1024  # candidates outside a key's largest group up to which comparing them costs less than exploding their sets
 
 
 def partial_keys(percent: int) -> int:
@@ -163,16 +163,20 @@ def linkable(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def possible_pairs(left: DataFrame, right: DataFrame, keys: list[str], percent: int, once: str) -> DataFrame:
-    """Pairs (a, b) of different groups that share ``keys`` and whose sizes and parity bits allow a link.
+def pairs_between_groups(rows: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share ``key`` and whose sizes and parity bits allow a link.
 
-    ``once`` is a condition on ``id`` and ``id_b`` that keeps one of the two orders in which a pair can meet.
+    ``largest`` names the largest group under each key; its members only meet the others, never one another.
     """
-    right = right.select(*keys, *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "common", "parity")])
+    left = rows.withColumn("inside", F.col("component") == F.col("largest"))
+    right = left.where("NOT inside").select(
+        key, F.explode(F.array(F.lit(True), F.lit(False))).alias("inside"),
+        *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "common", "parity")],
+    )
     most = F.least("common", "common_b")  # shared shingles at most
     differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY_WORDS))
     return (
-        left.join(right, keys).where(once).where("component <> component_b")
+        left.join(right, [key, "inside"]).where("component <> component_b AND (inside OR id < id_b)")
         .where(100 * most >= percent * (F.col("size") + F.col("size_b") - most))
         .where((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b")))
         .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
@@ -198,17 +202,6 @@ def rare_shingles(members: DataFrame, sets: DataFrame, percent: int, written: Ca
     return ranked.select("id", F.explode(F.slice("all", F.lit(1), needed)).alias("rare")).where("rare.groups > 1").select("id", "rare.shingle", "rare.largest")
 
 
-def crowded_pairs(members: DataFrame, sets: DataFrame, percent: int, written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Possible pairs among ``members`` (id, component, parity, size, common), found by their rarest shingles.
-
-    The largest group under a shingle only meets the others, never itself.
-    """
-    rare = rare_shingles(members.select("id", "component"), sets, percent, written)
-    rows = written(rare.join(members, "id").withColumn("inside", F.col("component") == F.col("largest")), "rare")
-    others = rows.where("NOT inside").withColumn("inside", F.explode(F.array(F.lit(True), F.lit(False))))
-    return possible_pairs(rows, others, ["shingle", "inside"], percent, "inside OR id < id_b")
-
-
 def near_duplicate_groups(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -255,13 +248,18 @@ def near_duplicate_groups(
     sets = written(sets_of(open_ids.select("id").distinct(), docs, key, text, words), "open_sets")
     able = written(linkable(sets, percent), "linkable")
     left = written(open_ids.join(able, "id"), "candidates")
-    crowded = written(left.groupBy("table_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _CROWD).select("table_key"), "crowded")
-    direct = left.join(crowded, "table_key", "left_anti")
-    rest = possible_pairs(direct, direct, ["table_key"], percent, "id < id_b")
+    largest = F.max(F.struct("n", "component")).alias("most")
+    keys = written(
+        left.groupBy("table_key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("table_key").agg(F.sum("n").alias("n"), largest)
+        .select("table_key", F.col("most.component").alias("largest"), (F.col("n") - F.col("most.n")).alias("others")).where("others > 0"), "keys",
+    )
+    crowded = keys.where(F.col("others") > _CROWD).select("table_key")
+    rest = pairs_between_groups(left.join(keys.where(F.col("others") <= _CROWD), "table_key"), "table_key", percent)
     if not crowded.isEmpty():
         ids = left.join(crowded, "table_key", "left_semi").select("id", "component").distinct()
         members = written(ids.join(able, "id"), "members")
-        rest = rest.unionByName(crowded_pairs(members, sets, percent, written))
+        rare = rare_shingles(members.select("id", "component"), sets, percent, written)
+        rest = rest.unionByName(pairs_between_groups(written(rare.join(members, "id"), "rare"), "shingle", percent))
     rest = rest.distinct().join(pairs, ["a", "b"], "left_anti")
     more = written(confirmed(written(rest, "more_pairs"), sets, percent), "more_links")
     if not more.isEmpty():
