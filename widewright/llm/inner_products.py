@@ -26,6 +26,7 @@ from widewright.session import fresh_location, table_path
 _BLOCK = 4096  # vectors in a block of a small table, on average
 _BLOCK_BYTES = 16 << 20  # the most that a block of a large table holds, on average
 _LEADING = 16  # rotated coordinates that are multiplied first
+_TOGETHER = 64  # queries that are multiplied with a block at once
 _EXACT = 2.0**53  # up to here doubles hold every integer
 
 
@@ -149,16 +150,16 @@ def _search(vectors: DataFrame, size: int, bands: list[Band], k: int, work: str)
             v_first, q_first = v @ rotation, q @ rotation
             rest = [np.sqrt(np.maximum((x * x).sum(1) - (y * y).sum(1), 0)) for x, y in ((v, v_first), (q, q_first))]
             scale = np.sqrt((v * v).sum(1).max() * (q * q).sum(1))
-            for i in range(len(q)):
-                bound = v_first @ q_first[i] + rest[0] * rest[1][i] + 1e-7 * (1 + scale[i])
-                near = np.flatnonzero(bound >= floors[i])
-                scores = dot(q[i:i + 1], v[near])[0]
-                reach = np.flatnonzero(scores >= floors[i])
-                near, scores = near[reach], scores[reach]
-                chosen = best(scores, ids[near], q_ids[i], k)
-                out["query_id"].append(np.full(len(chosen), q_ids[i]))
-                out["vec_id"].append(ids[near][chosen])
-                out["score"].append(scores[chosen])
+            for at in range(0, len(q), _TOGETHER):
+                part = slice(at, at + _TOGETHER)
+                bound = q_first[part] @ v_first.T + np.outer(rest[1][part], rest[0]) + 1e-7 * (1 + scale[part, None])
+                near = np.flatnonzero((bound >= floors[part, None]).any(0))
+                for i, scores in enumerate(dot(q[part], v[near]), at):
+                    reach = np.flatnonzero(scores >= floors[i])
+                    chosen = reach[best(scores[reach], ids[near[reach]], q_ids[i], k)]
+                    out["query_id"].append(np.full(len(chosen), q_ids[i]))
+                    out["vec_id"].append(ids[near[chosen]])
+                    out["score"].append(scores[chosen])
         return pa.table({n: pa.array(np.concatenate(c) if c else [], pa.int64()) for n, c in out.items()})
 
     schema, tops = "query_id long, vec_id long, score long", None
