@@ -52,6 +52,18 @@ def test_current_roles_stream(spark, odd, scratch):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def part_files(src: str, name: str, dest: str) -> str:
+    """A copy of a table as a folder of three part files; returns the tables' folder."""
+    os.makedirs(os.path.join(dest, f"{name}.parquet"))
+    split_table(src, name, os.path.join(dest, f"{name}.parquet"), 3)
+    return dest
+
+
+def test_current_roles_stream_reads_part_files(spark, odd, scratch):
+    got = jobs.agreement_roles_current_stream(spark, part_files(odd, "agreement_roles", scratch))
+    assert bag(got.collect()) == bag(roles.current_roles(roles._roles(spark, odd)).collect())
+
+
 def test_current_roles_upsert_rerun_changes_nothing(spark, odd, scratch):
     table = os.path.join(scratch, "table")
     rows = roles._roles(spark, odd)
