@@ -168,3 +168,8 @@ def test_close_flags():
     assert jobs.close_flags([0, 10, 21], ["a", "b", "c"], 3, 20) is None
     assert jobs.close_flags([0, 1, 2, 3], ["a", "a", "b", "a"], 3, 20) is None
     assert jobs.close_flags([30, 0, 5, 12, 25], ["a", "a", "b", "b", "c"], 3, 20) == ["a", "b", "c"]
+
+
+def test_city_totals_stream_reads_part_files(spark, odd, scratch):
+    got = jobs.city_totals_stream(spark, part_files(odd, "receipts", scratch))
+    assert bag(got.collect()) == bag(shop.receipts_total_by_city(spark, odd).collect())
