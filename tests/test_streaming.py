@@ -173,3 +173,8 @@ def test_close_flags():
 def test_city_totals_stream_reads_part_files(spark, odd, scratch):
     got = jobs.city_totals_stream(spark, part_files(odd, "receipts", scratch))
     assert bag(got.collect()) == bag(shop.receipts_total_by_city(spark, odd).collect())
+
+
+def test_repeat_customers_stream_reads_part_files(spark, odd, scratch):
+    got = jobs.repeat_customers_stream(spark, part_files(odd, "shop_orders", scratch))
+    assert bag(got.collect()) == bag(count_above(shop._orders(spark, odd), ["customer_id"], "total_orders", 1).collect())
