@@ -178,3 +178,8 @@ def test_city_totals_stream_reads_part_files(spark, odd, scratch):
 def test_repeat_customers_stream_reads_part_files(spark, odd, scratch):
     got = jobs.repeat_customers_stream(spark, part_files(odd, "shop_orders", scratch))
     assert bag(got.collect()) == bag(count_above(shop._orders(spark, odd), ["customer_id"], "total_orders", 1).collect())
+
+
+def test_repeat_flag_alerts_stream_reads_part_files(spark, odd, scratch):
+    got = jobs.repeat_flag_alerts_stream(spark, part_files(odd, "risk_reason_lines", scratch))
+    assert sorted(r.agreement_ref for r in got.collect()) == sorted(flagged_often(spark, odd))
