@@ -183,3 +183,8 @@ def test_repeat_customers_stream_reads_part_files(spark, odd, scratch):
 def test_repeat_flag_alerts_stream_reads_part_files(spark, odd, scratch):
     got = jobs.repeat_flag_alerts_stream(spark, part_files(odd, "risk_reason_lines", scratch))
     assert sorted(r.agreement_ref for r in got.collect()) == sorted(flagged_often(spark, odd))
+
+
+def test_flag_day_stream_reads_part_files(spark, odd, scratch):
+    got = jobs.risk_flags_by_flag_day_stream(spark, part_files(odd, "risk_reason_lines", scratch))
+    assert bag(got.collect()) == bag(flag_day_batch(spark, odd).collect())
