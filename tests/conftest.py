@@ -129,3 +129,12 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(buf):
         df.explain("formatted")
     return buf.getvalue()
+
+
+def moved_rows(spark) -> int:
+    """Rows that all stages of the session so far have shuffled."""
+    sc, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    sc.listenerBus().waitUntilEmpty()
+    none = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = sc.statusStore().stageList(None, False, False, none, jvm.java.util.ArrayList())
+    return sum(stages.apply(i).shuffleWriteRecords() for i in range(stages.size()))

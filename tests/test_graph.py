@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from tests.conftest import moved_rows
 from widewright.operators.graph import connected_components
+from widewright.operators.spread import spread_scores
 
 
 def union_find(nodes, edges):
@@ -42,3 +44,22 @@ def test_components_match_union_find(spark):
     e = spark.createDataFrame(edges, "node STRING, hub STRING")
     got = {r.node: r.component for r in connected_components(n, e).collect()}
     assert got == union_find(nodes, edges)
+
+
+def layers(spark, n):
+    """Edges of ``n`` layers of 20 nodes, each linked to the next through 10 hubs."""
+    rows = [(f"P{layer + side}-{i}", f"A{layer}-{h}") for layer in range(n) for side in (0, 1) for i in range(20) for h in range(10)]
+    return spark.createDataFrame(rows, "node STRING, hub STRING").repartition(4), len(rows)
+
+
+def test_rounds_of_spreading_move_scores_not_edges(spark):
+    edges, n = layers(spark, 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = moved_rows(spark)
+        found = spread_scores(edges, spark.createDataFrame([("A0-0", 0.5)], "hub STRING, score DOUBLE")).collect()
+        moved = moved_rows(spark) - before
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == 11 * 20 and abs(sum(r.score for r in found) - 1 / 3) < 1e-9
+    assert moved < 40 * n, moved / n

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -74,6 +74,12 @@ def skippable_files(df: DataFrame, first: str, second: str, side: int = 8) -> Da
     return strips.repartitionById(side * side, (F.col("__strip") * side + piece).cast("int")).select(*df.columns)
 
 
+def kept_by_key(df: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """Keep ``df`` dealt and sorted by ``key`` for the block: joins on ``key`` then move and sort the other side only."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cached(df.repartition(parts, key).sortWithinPartitions(key))
+
+
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Persist ``df`` for the actions inside the block, then release it.

@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widewright.session import fresh_location, remove_location
+from widewright.operators.layout import kept_by_key
+from widewright.session import fresh_location
 
 
 def spread_scores(edges: DataFrame, start: DataFrame, share: float = 0.5, rest: float = 1e-12) -> DataFrame:
@@ -19,8 +20,9 @@ def spread_scores(edges: DataFrame, start: DataFrame, share: float = 0.5, rest:
     with every step, and the rounds end when less than ``rest`` of the first
     scores is left.
 
-    Every step is written before it is joined, so a node or hub with very many
-    links is split over tasks, and a lost executor costs one step.
+    The links are kept twice, by node and by hub, so a round moves only scores:
+    those on their way to one node or hub are added up before they move.  Every
+    round is written, so a lost executor costs one round.
     """
     spark = edges.sparkSession
     work = fresh_location(spark, "spread")
@@ -30,22 +32,19 @@ def spread_scores(edges: DataFrame, start: DataFrame, share: float = 0.5, rest:
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     def links(column: str) -> DataFrame:
-        return written(edges.groupBy(column).agg((F.lit(share) / F.count(F.lit(1))).alias(f"{column}_part")), f"{column}s")
+        return written(edges.groupBy(column).agg((F.lit(share) / F.count(F.lit(1))).alias("part")), f"{column}s")
+
+    def passed_on(scores: DataFrame, links: DataFrame, start: str, end: str) -> DataFrame:
+        return links.join(scores, start).groupBy(end).agg(F.sum(F.col("score") * F.col("part")).alias("score"))
 
     edges = written(edges, "edges")
-    edges = written(edges.join(links("node"), "node").join(links("hub"), "hub"), "weighted")
-    moving, left = start.select("hub", "score"), 1.0
-    for i in count(1):
-        at_nodes = written(
-            edges.join(moving, "hub").groupBy("node").agg(F.sum(F.col("score") * F.col("hub_part")).alias("score")), f"nodes/{i}"
-        )
-        left *= share * share
-        if left < rest:
-            break
-        moving = written(
-            edges.join(at_nodes, "node").groupBy("hub").agg(F.sum(F.col("score") * F.col("node_part")).alias("score")), f"hubs/{i}"
-        )
-        if i > 1:
-            remove_location(spark, f"{work}/hubs/{i - 1}")
+    with kept_by_key(edges.join(links("node"), "node"), "node") as by_node, kept_by_key(edges.join(links("hub"), "hub"), "hub") as by_hub:
+        moving, left = start.select("hub", "score"), 1.0
+        for i in count(1):
+            at_nodes = written(passed_on(moving, by_hub, "hub", "node"), f"nodes/{i}")
+            left *= share * share
+            if left < rest:
+                break
+            moving = passed_on(at_nodes, by_node, "node", "hub")
     arrived = spark.read.schema(at_nodes.schema).parquet(*[f"{work}/nodes/{n}" for n in range(1, i + 1)])
     return arrived.groupBy("node").agg(F.sum("score").alias("score"))
