@@ -52,6 +52,19 @@ def layers(spark, n):
     return spark.createDataFrame(rows, "node STRING, hub STRING").repartition(4), len(rows)
 
 
+def test_rounds_of_components_move_labels_not_edges(spark):
+    edges, n = layers(spark, 40)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = moved_rows(spark)
+        found = connected_components(edges.select("node"), edges).collect()
+        moved = moved_rows(spark) - before
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == 41 * 20 and {r.component for r in found} == {"P0-0"}
+    assert moved < 13 * n, moved / n
+
+
 def test_rounds_of_spreading_move_scores_not_edges(spark):
     edges, n = layers(spark, 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
