@@ -176,3 +176,14 @@ def test_store_known_only_to_the_session(spark, odd, scratch):
     finally:
         for name in mounts:
             spark.conf.unset(f"fs.viewfs.mounttable.store.link./{name}")
+
+
+def test_partitioned_write_does_not_sort_rows_for_a_few_folders(spark, scratch):
+    rows = spark.range(100).selectExpr("id % 3 AS k", "id")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_parquet(rows, f"{scratch}/out", partition_by=["k"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    assert bag(spark.read.parquet(f"{scratch}/out").select("k", "id").collect()) == bag(rows.collect())
