@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.conftest import moved_rows
 from widewright.plans import agreements, amounts, master, parties, roles
 
 
@@ -133,3 +134,18 @@ def test_sample_does_not_depend_on_the_split_into_tasks(spark):
     few, many = (sorted(map(tuple, bernoulli_sample(rows.repartition(n), 0.1, 5).collect())) for n in (2, 16))
     assert few == many and 300 < len(few) < 500
     assert len(set(few)) < len(few) < 4 * len(set(few))
+
+
+def test_wide_profile_shuffles_roles_for_their_own_joins_only(spark, agreement_tables, scratch):
+    many = agreement_tables["agreement_roles"].where("c_part_refer = 'P2'").crossJoin(spark.range(3000)).drop("id")
+    for name, rows in (agreement_tables | {"agreement_roles": many}).items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        already = moved_rows(spark)
+        got = {r.column_name: r for r in agreements.wide_table_profile(spark, scratch).collect()}
+        assert got["c_role"].n_rows == 6002 and got["c_role"].n_nulls == 2
+        assert moved_rows(spark) - already < 7000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
